@@ -53,3 +53,49 @@ def non_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return df.where(cond)
+
+
+def exact_mean_decimal(c: str, scale: int = 4) -> Column:
+    """The exact mean as a decimal (for presentation that must round exactly)."""
+    x = F.col(c).cast(f"decimal(18,{scale})")
+    return F.sum(x) / F.nullif(F.count(x), F.lit(0))
+
+
+def value_histogram(df: DataFrame, keys: list[str], value: str = "mean_temperature") -> DataFrame:
+    """Per group and distinct value (null included): the number of rows.
+
+    A histogram is a mergeable summary: histograms of parts add up to the
+    histogram of the whole, so batches and micro-batches can be summarised
+    apart and combined later. Columns: keys, value, n.
+    """
+    return df.groupBy(*keys, F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def stats_from_histogram(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact mean and lower median per group from a value histogram (keys, value, n).
+
+    The lower median is the smallest value whose cumulative count reaches half
+    of the group's non-null count. Groups with only null values keep a row with
+    null statistics. Columns: keys, median, mean.
+    """
+    from pyspark.sql import Window
+
+    summed = hist.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    w_all = Window.partitionBy(*keys)
+    w_cum = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valued = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))
+    ranked = summed.select(
+        *keys,
+        "value",
+        "n",
+        F.sum(valued).over(w_all).alias("_total"),
+        F.sum(valued).over(w_cum).alias("_cum"),
+    )
+    dec = F.col("value").cast("decimal(18,4)")
+    return ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("value").isNotNull() & (F.col("_cum") * 2 >= F.col("_total")), F.col("value"))).alias("median"),
+        (
+            F.sum(F.when(F.col("value").isNotNull(), dec * F.col("n"))).cast("double")
+            / F.nullif(F.sum(valued), F.lit(0))
+        ).alias("mean"),
+    )
