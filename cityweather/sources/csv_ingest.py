@@ -47,7 +47,8 @@ def read_csv_by_header(
     )
     is_header = F.lit(True)
     for k in key_columns:
-        is_header = is_header & F.array_contains("_fields", k)
+        # array_contains is null, not false, for an array holding nulls
+        is_header = is_header & F.coalesce(F.array_contains("_fields", k), F.lit(False))
     headers = lines.where(is_header).select(
         "_file", F.filter("_fields", lambda x: x.isNotNull()).alias("_names")
     )
