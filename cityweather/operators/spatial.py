@@ -31,13 +31,17 @@ from cityweather.functions.geo import (
 # largest number of rows a place-side table may have to be broadcast
 BROADCAST_MAX_ROWS = 2_000_000
 
-_NEIGHBOURS = F.array(
-    *[
-        F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-        for dy in (-1, 0, 1)
-        for dx in (-1, 0, 1)
-    ]
-)
+
+
+def _neighbours():
+    """The nine (dy, dx) cell offsets of a 3 x 3 block."""
+    return F.array(
+        *[
+            F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+            for dy in (-1, 0, 1)
+            for dx in (-1, 0, 1)
+        ]
+    )
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -67,7 +71,7 @@ def neighbour_cells(places: DataFrame, lat: str = "latitude", lng: str = "longit
     keep = [c for c in places.columns]
     return (
         places.where(F.col(lat).isNotNull() & F.col(lng).isNotNull())
-        .select(*keep, grid_cell(lat).alias("_cy"), grid_cell(lng).alias("_cx"), F.explode(_NEIGHBOURS).alias("_o"))
+        .select(*keep, grid_cell(lat).alias("_cy"), grid_cell(lng).alias("_cx"), F.explode(_neighbours()).alias("_o"))
         .select(
             *keep,
             (F.col("_cy") + F.col("_o.dy")).alias("cell_lat"),
