@@ -165,8 +165,10 @@ def match_within_radius(
     every reading column and distance_km.
     """
     delta = radius_cells_deg(km)
-    size = max(delta, 1e-6)
-    n_lng = int(math.ceil(360.0 / size))
+    # cells at least as wide as the radius that divide 360 degrees exactly,
+    # so that wrapping a longitude cell index modulo n_lng is exact
+    n_lng = max(1, int(math.floor(360.0 / max(delta, 1e-6))))
+    size = 360.0 / n_lng
     d_rad = math.radians(delta)
 
     lat, lng = F.col("_place_lat"), F.col("_place_lng")
