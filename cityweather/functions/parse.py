@@ -11,12 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year-month-day with hyphens, one- or two-digit month and day, then optionally
-# a space or 'T' and a time of day that is ignored
-_DATE_RE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?$"
-# a finite decimal number: optional sign, digits with an optional fraction
-_DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-# one or more ASCII digits
-_DIGITS_RE = r"^[0-9]+$"
+# a space or 'T' and a time of day that is ignored; group 1 is the day part
+_DATE_RE = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
+# a finite decimal number (optional sign, digits with an optional fraction),
+# with surrounding white space
+_DECIMAL_RE = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+# one or more ASCII digits, with surrounding white space
+_DIGITS_RE = r"^\s*[0-9]+\s*$"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -36,23 +37,18 @@ def parse_date_text(c: Column | str) -> Column:
     ``2021-3-4`` and ``2021-03-04 00:00:00`` both give 2021-03-04; slashes,
     words, empty text and impossible days such as ``2021-02-30`` give null.
     """
-    c = _col(c)
-    year = F.regexp_extract(c, _DATE_RE, 1)
-    month = F.lpad(F.regexp_extract(c, _DATE_RE, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(c, _DATE_RE, 3), 2, "0")
-    return F.when(
-        c.rlike(_DATE_RE),
-        F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd"),
-    )
+    # one regex isolates the day part; a strict parser rejects impossible days
+    return F.try_to_date(F.regexp_extract(_col(c), _DATE_RE, 1), "yyyy-M-d")
 
 
 def parse_measure(c: Column | str) -> Column:
     """A measure as double when its trimmed text is a finite decimal number.
 
     Empty text, null, the codes ``M``, ``T`` and ``<31`` and ``NaN`` give null.
+    The cast itself ignores surrounding white space.
     """
-    t = strip_ws(c)
-    return F.when(t.rlike(_DECIMAL_RE), t.try_cast("double"))
+    c = _col(c)
+    return F.when(c.rlike(_DECIMAL_RE), c.try_cast("double"))
 
 
 def parse_count(c: Column | str) -> Column:
@@ -61,8 +57,8 @@ def parse_count(c: Column | str) -> Column:
     Leading zeros are allowed (``02500`` is 2500); ``12000.0``, ``n/a``, empty
     text and null give null.
     """
-    t = strip_ws(c)
-    return F.when(t.rlike(_DIGITS_RE), t.try_cast("bigint"))
+    c = _col(c)
+    return F.when(c.rlike(_DIGITS_RE), c.try_cast("bigint"))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -47,12 +47,13 @@ def _neighbours():
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows; a larger table is left to
-    the planner, which then shuffles both sides on the join key.
+    The check counts the rows of the (place-side) table, which the join reads
+    anyway; a larger table is left to the planner, which then shuffles both
+    sides on the join key.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
