@@ -17,6 +17,7 @@ from cityweather.functions.geo import (
 )
 from cityweather.functions.stats import (
     approx_lower_median,
+    blank_missing,
     celsius_label,
     discrete_quantile,
     exact_mean,
@@ -29,6 +30,7 @@ __all__ = [
     "approx_lower_median",
     "axis_adjacent_float",
     "axis_adjacent_grid",
+    "blank_missing",
     "celsius_label",
     "discrete_quantile",
     "exact_mean",

@@ -58,3 +58,11 @@ def celsius_label(c: Column | str) -> Column:
     """
     v = F.round(_name(c).cast("decimal(18,9)"), 2).cast("decimal(18,2)")
     return F.when(v.isNotNull(), F.concat(v.cast("string"), F.lit(" °C")))
+
+
+def blank_missing(c: Column | str) -> Column:
+    """A statistic as text for display, with a missing value shown as empty text.
+
+    Works on numeric columns too (``fillna('')`` skips them).
+    """
+    return F.coalesce(_name(c).cast("string"), F.lit(""))

@@ -149,3 +149,24 @@ def station_province_daily_stats(spark: SparkSession, base_dir: str) -> DataFram
         exact_mean("mean_temperature").alias("mean"),
     )
     return stats.select("province_name", "date", "readings", "median", "mean")
+
+
+def precipitation_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precipitation per date for each place, province and the country; a reading once per area."""
+    levels = [("city", ["province", "city"]), ("province", ["province"]), ("country", [])]
+    rows = _area_readings(spark, base_dir, levels).where(F.col("date").isNotNull())
+    return rows.groupBy("level", "province", "city", "date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        exact_sum("precipitation").alias("total_precipitation"),
+        exact_mean("precipitation").alias("mean_precipitation"),
+    )
+
+
+def snow_depth_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snow on the ground per province and date: mean and deepest reading, a reading once per province."""
+    rows = province_readings(spark, base_dir).where(F.col("date").isNotNull())
+    return rows.groupBy("province", "date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        exact_mean("snow_on_ground").alias("mean_snow_depth"),
+        F.max("snow_on_ground").alias("max_snow_depth"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cityweather.functions import (
     axis_adjacent_float,
+    blank_missing,
     axis_adjacent_grid,
     celsius_label,
     exact_mean,
@@ -162,3 +163,7 @@ def test_utc_day_ignores_session_zone(spark):
         assert str(df.select(utc_day("ts")).first()[0]) == "2021-03-04"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_blank_missing(spark):
+    assert one_column(spark, [1.5, None], "double", blank_missing) == ["1.5", ""]
