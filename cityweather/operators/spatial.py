@@ -57,6 +57,33 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def join_on_cells(
+    readings: DataFrame,
+    cells: DataFrame,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    salt_buckets: int = 0,
+) -> DataFrame:
+    """Join located readings to a place-side cell table on (cell_lat, cell_lng).
+
+    A place side within ``broadcast_max_rows`` rows is broadcast. Otherwise
+    both sides shuffle on the cell; with ``salt_buckets`` > 1 a hot cell (one
+    busy station can hold a third of all readings) is split: each reading gets
+    a deterministic salt from a hash of its columns and every place-side row is
+    repeated once per salt value, so the cell's readings spread over that many
+    tasks. Without salting, adaptive execution's skew-join handling splits it.
+    """
+    keys = ["cell_lat", "cell_lng"]
+    if broadcast_max_rows > 0 and cells.count() <= broadcast_max_rows:
+        return readings.join(F.broadcast(cells), keys)
+    if salt_buckets > 1:
+        salted = readings.withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in readings.columns]), F.lit(salt_buckets))
+        )
+        spread = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))))
+        return salted.join(spread, keys + ["_salt"]).drop("_salt")
+    return readings.join(cells, keys)
+
+
 def with_cell(readings: DataFrame, lat: str = "latitude", lng: str = "longitude") -> DataFrame:
     """Readings with a position, each with its own cell."""
     return readings.where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).withColumns(
@@ -87,6 +114,7 @@ def match_places(
     mode: str = "grid",
     place_columns: tuple[str, ...] = ("place_id", "city"),
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    salt_buckets: int = 0,
 ) -> DataFrame:
     """Pair each place with every reading on its own or a neighbouring cell.
 
@@ -106,8 +134,7 @@ def match_places(
     cells = neighbour_cells(side, "_place_lat", "_place_lng")
     if mode == "grid":
         cells = cells.drop("_place_lat", "_place_lng")
-    cells = bounded_broadcast(cells, broadcast_max_rows)
-    pairs = with_cell(readings).join(cells, ["cell_lat", "cell_lng"])
+    pairs = join_on_cells(with_cell(readings), cells, broadcast_max_rows, salt_buckets)
     if mode == "float":
         pairs = pairs.where(
             axis_adjacent_float(snap_to_grid("_place_lat"), snap_to_grid("latitude"))
@@ -133,13 +160,14 @@ def readings_by_area(
     readings: DataFrame,
     area_columns: list[str],
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    salt_buckets: int = 0,
 ) -> DataFrame:
     """Each reading once per area (set of ``area_columns`` values) it falls in.
 
     Output: the area columns followed by every reading column.
     """
-    cells = bounded_broadcast(area_cells(places, area_columns), broadcast_max_rows)
-    return with_cell(readings).join(cells, ["cell_lat", "cell_lng"]).select(
+    cells = area_cells(places, area_columns)
+    return join_on_cells(with_cell(readings), cells, broadcast_max_rows, salt_buckets).select(
         *area_columns, *readings.columns
     )
 
@@ -244,7 +272,6 @@ def readings_by_levels(
     table = tables[0]
     for t in tables[1:]:
         table = table.unionByName(t)
-    table = bounded_broadcast(table.distinct(), broadcast_max_rows)
-    return with_cell(readings).join(table, ["cell_lat", "cell_lng"]).select(
+    return join_on_cells(with_cell(readings), table.distinct(), broadcast_max_rows).select(
         "level", *area_columns, *readings.columns
     )

@@ -123,3 +123,17 @@ def test_scan_reads_only_used_columns(spark):
     base = data_dir("sf0.001")
     text = national_daily_stats(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "station_name" not in text and "rel_humidity" not in text
+
+
+@pytest.mark.parametrize("salt", [0, 4])
+def test_shuffle_join_paths_equal_broadcast(spark, salt):
+    base = data_dir("odd")
+    from cityweather.plans.inputs import readings, urban
+
+    broadcast = match_places(urban(spark, base), readings(spark, base)).select("place_id", "report_id", "date")
+    shuffled = match_places(
+        urban(spark, base), readings(spark, base), broadcast_max_rows=0, salt_buckets=salt
+    ).select("place_id", "report_id", "date")
+    text = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in text or "AdaptiveSparkPlan" in text
+    assert as_set(shuffled) == as_set(broadcast)
