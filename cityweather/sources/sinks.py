@@ -29,8 +29,9 @@ def write_single_csv(df: DataFrame, path: str, order: list[str]) -> None:
 def read_csv_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back one CSV file written by ``write_single_csv`` with 1-based line numbers.
 
-    Splits of one file are numbered in file order, so ``zipWithIndex`` gives each
-    row its position even when a large file is read by several tasks.
+    Splits of one file become partitions in file order, so positions in
+    partition order are line numbers even when a large file is read by
+    several tasks.
     """
     df = (
         spark.read.options(**CSV_TEXT_OPTIONS)
@@ -39,8 +40,9 @@ def read_csv_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
-    numbered = df.rdd.zipWithIndex().map(lambda r: (*r[0], r[1] + 1))
-    return spark.createDataFrame(numbered, f"{schema}, line bigint")
+    from cityweather.operators.positions import with_positions
+
+    return with_positions(df, "line")
 
 
 def write_json_records(df: DataFrame, path: str) -> None:

@@ -83,3 +83,14 @@ def test_station_coverage_counts(spark):
     got = station_coverage(spark, data_dir("odd")).collect()
     assert all(r["span_days"] == r["days_reported"] + r["missing_days"] for r in got)
     assert all(r["longest_gap"] <= r["missing_days"] for r in got)
+
+
+def test_positions_follow_partition_order(spark):
+    from cityweather.operators.positions import with_positions
+
+    df = spark.range(0, 1000, 1, 7).withColumn("v", F.col("id") * 3)
+    got = with_positions(df).orderBy("position").collect()
+    assert [r["position"] for r in got] == list(range(1, 1001))
+    assert [r["id"] for r in got] == list(range(1000))
+    sorted_df = spark.range(0, 500, 1, 5).select((F.lit(499) - F.col("id")).alias("k")).orderBy("k")
+    assert [r["k"] for r in with_positions(sorted_df).orderBy("position").collect()] == list(range(500))
