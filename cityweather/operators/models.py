@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityweather.functions.stats import pearson_r
-from cityweather.operators.spatial import bounded_broadcast
 
 
 def _det3(m: list[list[Column]]) -> Column:
@@ -43,7 +42,8 @@ def ols3(
     means = kept.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"_m_{c}") for c in cols]
     )
-    centred = kept.join(bounded_broadcast(means), key).select(
+    # one row per group: adaptive execution broadcasts it from its measured size
+    centred = kept.join(means, key).select(
         key, "n", *[(F.col(c) - F.col(f"_m_{c}")).alias(c) for c in cols], *[f"_m_{c}" for c in cols]
     )
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]

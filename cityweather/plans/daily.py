@@ -15,7 +15,7 @@ from cityweather.operators.places import classify_places as _classify
 from cityweather.operators.places import urban_places as _urban
 from cityweather.operators.spatial import match_within_radius
 from cityweather.operators.summary import approx_median, mean_median
-from cityweather.plans.inputs import all_places, place_pairs, readings, urban, urban_pairs
+from cityweather.plans.inputs import place_pairs, readings, urban, urban_pairs
 from cityweather.sources.tables import read_observations, read_places
 
 PAIR_COLUMNS = ["place_id", "city", "report_id", "date", "mean_temperature"]

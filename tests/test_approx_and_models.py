@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from cityweather.operators.models import ols3
 from cityweather.plans import areas, climate, daily, feed, stations
-from cityweather.plans.climate import cluster_cities, forecast_next_day
+from cityweather.plans.climate import cluster_cities
 from cityweather.plans.inputs import province_readings, urban_pairs
 
 
