@@ -121,10 +121,12 @@ def match_places(
     ``places`` has place columns plus ``latitude`` and ``longitude``;
     ``readings`` has ``latitude`` and ``longitude`` and any reading columns.
     ``mode='grid'`` compares integer cells (the stated rule); ``mode='float'``
-    also requires the floating-point test on snapped coordinates per axis.
+    also requires the floating-point test on snapped coordinates per axis;
+    ``mode='flagged'`` keeps every grid pair and adds the boolean column
+    ``float_match`` (float pairs are a subset of grid pairs).
     Output: the place columns followed by every reading column.
     """
-    if mode not in ("grid", "float"):
+    if mode not in ("grid", "float", "flagged"):
         raise ValueError(f"unknown match mode {mode!r}")
     side = places.select(
         *place_columns,
@@ -135,11 +137,13 @@ def match_places(
     if mode == "grid":
         cells = cells.drop("_place_lat", "_place_lng")
     pairs = join_on_cells(with_cell(readings), cells, broadcast_max_rows, salt_buckets)
+    float_test = axis_adjacent_float(snap_to_grid("_place_lat"), snap_to_grid("latitude")) & axis_adjacent_float(
+        snap_to_grid("_place_lng"), snap_to_grid("longitude")
+    )
     if mode == "float":
-        pairs = pairs.where(
-            axis_adjacent_float(snap_to_grid("_place_lat"), snap_to_grid("latitude"))
-            & axis_adjacent_float(snap_to_grid("_place_lng"), snap_to_grid("longitude"))
-        )
+        pairs = pairs.where(float_test)
+    if mode == "flagged":
+        return pairs.select(*place_columns, *readings.columns, float_test.alias("float_match"))
     return pairs.select(*place_columns, *readings.columns)
 
 

@@ -126,15 +126,15 @@ def radius_city_daily_stats(spark: SparkSession, base_dir: str, km: float = 11.0
 
 
 def match_mode_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per date (null included), pairs the grid rule finds and the float test loses."""
-    grid = urban_pairs(spark, base_dir).groupBy("date").agg(F.count(F.lit(1)).alias("grid_pairs"))
-    flt = urban_pairs(spark, base_dir, mode="float").groupBy("date").agg(
-        F.count(F.lit(1)).alias("float_pairs")
-    )
-    joined = grid.join(flt, grid["date"].eqNullSafe(flt["date"]), "left").select(
-        grid["date"], "grid_pairs", F.coalesce("float_pairs", F.lit(0)).alias("float_pairs")
+    """Per date (null included), pairs the grid rule finds and the float test loses.
+
+    One join: every grid pair carries whether the float test also holds.
+    """
+    pairs = urban_pairs(spark, base_dir, mode="flagged")
+    counts = pairs.groupBy("date").agg(
+        F.count(F.lit(1)).alias("grid_pairs"), F.count_if("float_match").alias("float_pairs")
     )
-    return joined.withColumn("lost", F.col("grid_pairs") - F.col("float_pairs"))
+    return counts.withColumn("lost", F.col("grid_pairs") - F.col("float_pairs"))
 
 
 def national_daily_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
