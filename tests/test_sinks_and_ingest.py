@@ -95,3 +95,22 @@ def test_job_writes_both_tables_and_view(spark, scratch):
     second = sorted(tuple(r) for r in read_job_output(spark, nat_path, city_path).collect())
     assert first == second
     assert spark.sql(f"SELECT count(*) FROM {MATCHES_VIEW}").first()[0] == urban_pairs(spark, base).count()
+
+
+def test_feed_quarantine_splits_every_row(spark, scratch):
+    from cityweather.plans.feed import split_quarantine
+
+    obs = read_observations(spark, data_dir("odd"))
+    bad, good = split_quarantine(obs, scratch)
+    flagged, clean = spark.read.parquet(bad), spark.read.parquet(good)
+    assert flagged.count() + clean.count() == obs.count()
+    assert flagged.where(F.size("reasons") == 0).count() == 0
+    assert clean.where(F.col("date").isNull() | F.col("mean_temperature").isNull()).count() == 0
+
+
+def test_place_quarantine_splits_every_row(spark, scratch):
+    from cityweather.plans.places import split_place_quarantine
+
+    places = read_places(spark, data_dir("odd"))
+    bad, good = split_place_quarantine(places, scratch)
+    assert spark.read.parquet(bad).count() + spark.read.parquet(good).count() == places.count()
