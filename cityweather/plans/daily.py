@@ -138,22 +138,26 @@ def match_mode_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def national_daily_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per date: pairs, distinct readings, stations and places behind the national figure."""
-    from cityweather.operators.spatial import readings_by_area
+    """Per date: pairs, distinct readings, stations and places behind the national figure.
 
-    pairs = urban_pairs(spark, base_dir).where(F.col("date").isNotNull())
-    per_pair = pairs.groupBy("date").agg(
+    One join. The places matching a reading are exactly the places covering
+    its cell, so the pair whose place is the smallest place id of that cell is
+    one per reading; counting those pairs counts readings without a row id.
+    """
+    from pyspark.sql import Window
+
+    from cityweather.operators.spatial import join_on_cells, neighbour_cells, with_cell
+
+    cells = neighbour_cells(urban(spark, base_dir).select("place_id", "latitude", "longitude")).select(
+        "place_id", "cell_lat", "cell_lng"
+    )
+    cells = cells.withColumn("_first", F.min("place_id").over(Window.partitionBy("cell_lat", "cell_lng")))
+    located = with_cell(readings(spark, base_dir).select("climate_id", "latitude", "longitude", "date", "mean_temperature"))
+    pairs = join_on_cells(located, cells).where(F.col("date").isNotNull())
+    return pairs.groupBy("date").agg(
         F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("place_id") == F.col("_first")).alias("readings"),
         F.count_distinct("climate_id").alias("stations"),
         F.count_distinct("place_id").alias("places"),
         F.count("mean_temperature").alias("valued_pairs"),
     )
-    # readings matching at least one urban place, each feed row once
-    places = urban(spark, base_dir).withColumn("area", F.lit("national"))
-    matched = readings_by_area(places, readings(spark, base_dir), ["area"]).where(
-        F.col("date").isNotNull()
-    )
-    per_reading = matched.groupBy("date").agg(F.count(F.lit(1)).alias("readings"))
-    return per_pair.join(per_reading, "date").select(
-        "date", "pairs", "readings", "stations", "places", "valued_pairs"
-    )
