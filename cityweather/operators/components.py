@@ -11,15 +11,15 @@ No group is collected: each round is two joins and two aggregations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityweather.session import new_run_dir
 
 
-def bipartite_components(
-    spark: SparkSession, edges: DataFrame, left: str, right: str, max_rounds: int = 200
-) -> DataFrame:
+def bipartite_components(spark: SparkSession, edges: DataFrame, left: str, right: str) -> DataFrame:
     """Component of every left node: the smallest left id linked to it.
 
     ``edges`` holds (left, right) pairs. Output: left, component_id.
@@ -32,7 +32,7 @@ def bipartite_components(
     labels = edges.select(left).distinct().withColumn("label", F.col(left))
     labels.write.mode("overwrite").parquet(path)
     labels = spark.read.parquet(path)
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         # left -> right: a right node takes the smallest label of its left nodes
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
         # right -> left: a left node takes the smallest label among its right nodes
