@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityweather.llm import packing, sharding, token_files
+from cityweather.llm import mixing, packing, quality, sharding, token_files
 from cityweather.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
+#: wanted share of tokens by language
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 
 
 def bpe_path() -> str:
@@ -42,3 +44,19 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return sharding.assign_shards(docs, "doc_id", SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score and decision for every document."""
+    return quality.score_quality(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """How often to use each document so that the languages meet their wanted shares of tokens.
+
+    The classifier learns from the languages declared for reviewed documents of good quality.
+    """
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    reviewed = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id").distinct()
+    labelled = docs.join(reviewed, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+    return mixing.document_rates(docs, labelled, LANGUAGE_WEIGHTS, keep=["doc_id"])
