@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityweather.llm import mixing, packing, quality, sharding, token_files
+from cityweather.llm import language, mixing, packing, quality, sharding, token_files
 from cityweather.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -60,3 +60,20 @@ def mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
     reviewed = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id").distinct()
     labelled = docs.join(reviewed, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
     return mixing.document_rates(docs, labelled, LANGUAGE_WEIGHTS, keep=["doc_id"])
+
+
+def document_records(docs: DataFrame) -> DataFrame:
+    """Documents as language records: the source stands for the host, and there is no address."""
+    return docs.select("doc_id", "text", language.declared_code(F.col("lang")).alias("declared"), F.col("source").alias("host"), F.lit(None).alias("suffix"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document from its text, its declared language and its source."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    return language.identify_language(document_records(docs), "doc_id", list(LANGUAGE_WEIGHTS))
+
+
+def page_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every web page from its text, html tag, host and address suffix."""
+    pages = spark.read.parquet(f"{tables}/pages.parquet")
+    return language.identify_language(language.page_records(pages), "page_id", list(LANGUAGE_WEIGHTS))
