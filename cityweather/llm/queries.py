@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityweather.llm import language, mixing, packing, quality, sharding, token_files
+from cityweather.llm import language, mixing, near_vectors, packing, quality, sharding, token_files, vector_search
 from cityweather.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -77,3 +77,15 @@ def page_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every web page from its text, html tag, host and address suffix."""
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     return language.identify_language(language.page_records(pages), "page_id", list(LANGUAGE_WEIGHTS))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest other embeddings, by inner product, of every 20th embedding."""
+    rows = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return vector_search.search(rows, rows.where("vec_id % 20 = 0"), "vec_id", "embedding", k=20)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and components of embeddings with equal labels and a cosine of 0.93 or more."""
+    rows = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return near_vectors.link_vectors(rows, "vec_id", "embedding", "label", cosine=0.93)
