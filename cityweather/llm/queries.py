@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityweather.llm import language, mixing, near_vectors, packing, quality, sharding, token_files, vector_search
+from cityweather.llm import jaccard_join, language, mixing, near_vectors, packing, quality, sharding, token_files, vector_search
 from cityweather.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -89,3 +89,8 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Links and components of embeddings with equal labels and a cosine of 0.93 or more."""
     rows = spark.read.parquet(f"{tables}/embeddings.parquet")
     return near_vectors.link_vectors(rows, "vec_id", "embedding", "label", cosine=0.93)
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of documents whose five-word shingles overlap by 80 % or more."""
+    return jaccard_join.link_texts(spark.read.parquet(f"{tables}/documents.parquet"))

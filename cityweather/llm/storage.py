@@ -30,3 +30,12 @@ def with_run_offsets(df: DataFrame, run: str, start: str, size: str, by: tuple[s
     before = Window.partitionBy(*by).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, run, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
     return df.join(F.broadcast(offsets), [*by, run]).withColumn(start, F.col(start) + F.col("_before")).drop("_before")
+
+
+#: rows of one id column that may be broadcast, about 64 MB
+BROADCAST_ROWS = 4_000_000
+
+
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """Mark a narrow table for a broadcast join if its counted size allows; else leave the join to shuffle."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids
