@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityweather.llm.storage import schema_with
 from cityweather.llm.text import IS_SPACE, LOWER, mix, span_hashes, text_chunks, word_spans
 
 #: documents, chosen by a hash of their text, whose features fit the linear scorer
@@ -159,7 +160,6 @@ def fit_scorer(rows: np.ndarray, good: np.ndarray, steps: int = 200) -> tuple[np
 def score_quality(docs: DataFrame, id_column: str = "doc_id", threshold: float = 0.5) -> DataFrame:
     """id_column, weak_label (posterior of the labellers), score (linear scorer, 0 to 1) and keep."""
     texts = docs.select(id_column, F.col("text").cast("string"))
-    kind = texts.schema[id_column].dataType.simpleString()
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = 3 ** np.arange(LABELLERS)
@@ -217,4 +217,4 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", threshold: float =
                     names=[id_column, "weak_label", "score", "keep"],
                 )
 
-    return texts.mapInArrow(score, f"`{id_column}` {kind}, weak_label double, score double, keep boolean")
+    return texts.mapInArrow(score, schema_with(texts.schema[id_column], "weak_label double, score double, keep boolean"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityweather.llm import jaccard_join, language, mixing, near_vectors, packing, quality, sharding, token_files, vector_search
+from cityweather.llm import jaccard_join, katz, language, mixing, near_vectors, packing, quality, sharding, token_files, vector_search
 from cityweather.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -94,3 +94,9 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Components of documents whose five-word shingles overlap by 80 % or more."""
     return jaccard_join.link_texts(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def text_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document; about a seventh of the ids is held out of the training."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return katz.score_texts(spark.read.parquet(f"{tables}/documents.parquet"), fold == 2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cityweather.session import new_run_dir
 
@@ -39,3 +40,8 @@ BROADCAST_ROWS = 4_000_000
 def broadcast_if_small(ids: DataFrame) -> DataFrame:
     """Mark a narrow table for a broadcast join if its counted size allows; else leave the join to shuffle."""
     return F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids
+
+
+def schema_with(field: StructField, rest: str) -> StructType:
+    """A schema of one given field, whatever its type, and the columns of a DDL string."""
+    return StructType([field, *StructType.fromDDL(rest).fields])
