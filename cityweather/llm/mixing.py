@@ -35,7 +35,7 @@ def letter_shares(text: Column) -> Column:
     """Share of each of ``LETTERS``, and of the rest, among the characters of the text."""
     size = F.length(text)
     counts = [size - F.length(F.replace(text, F.lit(c), F.lit(""))) for c in LETTERS]
-    return F.transform(F.array(*counts), lambda n: n / F.greatest(size, F.lit(1)))
+    return F.array(*[n / F.greatest(size, F.lit(1)) for n in counts])
 
 
 def fit_domains(labelled: DataFrame, domains: list[str]) -> dict[str, tuple[float, list[float]]]:
@@ -58,8 +58,9 @@ def posteriors(shares: Column, chars: Column, model: dict[str, tuple[float, list
         terms = [shares[i] * (logs[i] - logs[-1]) for i in range(len(LETTERS))]
         scores.append(F.lit(prior) + weight * (reduce(Column.__add__, terms) + F.lit(logs[-1])))
     top = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    odds = F.array(*[F.exp(s - top) for s in scores])
-    return F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+    odds = [F.exp(s - top) for s in scores]
+    total = reduce(Column.__add__, odds)
+    return F.array(*[x / total for x in odds])
 
 
 def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4) -> DataFrame:
@@ -98,29 +99,29 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4)
     return members.withColumn("rate", rate)
 
 
-def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], keep: list[str]) -> DataFrame:
+def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str) -> DataFrame:
     """Posterior and rate of every document.
 
-    ``labelled`` has text and domain. Output: ``keep``, tokens (pieces between
+    ``labelled`` names the domain of some keys. Output: ``key``, tokens (pieces between
     spaces), domains, posterior and rate.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    known = labelled.where(F.length("text") > 0).select("domain", letter_shares(F.col("text")).alias("shares"))
-    model = fit_domains(known, list(targets))
     spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+    # letters are counted once, for the fit and the posteriors
     measured = docs.select(
-        *keep,
+        key,
         F.when(F.length(text) > 0, spaces + 1).otherwise(0).cast("bigint").alias("tokens"),
         F.length(text).alias("_chars"),
         letter_shares(text).alias("_shares"),
     )
-    if not model:
-        return measured.select(*keep, "tokens", F.lit(None).cast("array<string>").alias("domains"), F.lit(None).cast("array<double>").alias("posterior"), F.lit(1.0).alias("rate"))
-    # the shares are stored first, so that the posterior's many uses of them do not count letters again
     measured = stored(measured, "letter-shares")
-    members = stored(measured.select(*keep, "tokens", posteriors(F.col("_shares"), F.col("_chars"), model).alias("posterior")), "memberships")
+    known = measured.where("_chars > 0").join(labelled.select(key, "domain"), key)
+    model = fit_domains(known.select("domain", F.col("_shares").alias("shares")), list(targets))
+    if not model:
+        return measured.select(key, "tokens", F.lit(None).cast("array<string>").alias("domains"), F.lit(None).cast("array<double>").alias("posterior"), F.lit(1.0).alias("rate"))
+    members = stored(measured.select(key, "tokens", posteriors(F.col("_shares"), F.col("_chars"), model).alias("posterior")), "memberships")
     rated = fit_rates(members, [targets[d] for d in model])
-    return rated.select(*keep, "tokens", F.array(*[F.lit(d) for d in model]).alias("domains"), "posterior", "rate")
+    return rated.select(key, "tokens", F.array(*[F.lit(d) for d in model]).alias("domains"), "posterior", "rate")
 
 
 def apply_rates(docs: DataFrame, key: str) -> DataFrame:

@@ -58,8 +58,8 @@ def mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     reviewed = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    labelled = docs.join(reviewed, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
-    return mixing.document_rates(docs, labelled, LANGUAGE_WEIGHTS, keep=["doc_id"])
+    labelled = docs.select("doc_id", F.col("lang").alias("domain")).join(reviewed, "doc_id")
+    return mixing.document_rates(docs, labelled, LANGUAGE_WEIGHTS, key="doc_id")
 
 
 def document_records(docs: DataFrame) -> DataFrame:

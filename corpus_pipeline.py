@@ -53,8 +53,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents repeated or left out so that the languages meet their shares of tokens."""
     reviewed = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    labelled = docs.join(broadcast_if_small(reviewed), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
-    rates = mixing.document_rates(_keyed(docs), labelled, LANGUAGE_WEIGHTS, keep=[_KEY]).select(_KEY, "rate")
+    labelled = _keyed(docs).select("doc_id", _KEY, F.col("lang").alias("domain")).join(reviewed, "doc_id")
+    rates = mixing.document_rates(_keyed(docs), labelled, LANGUAGE_WEIGHTS, key=_KEY).select(_KEY, "rate")
     rated = _keyed(docs).join(broadcast_if_small(rates.dropDuplicates([_KEY])), _KEY)
     return mixing.apply_rates(rated, _KEY).select(*docs.columns)
 
