@@ -31,8 +31,8 @@ from cityweather.operators.components import bipartite_components
 
 #: rows of a group's block; a tile holds two blocks at most
 BLOCK_ROWS = 2000
-#: wanted size of an average bucket
-BUCKET_ROWS = 200
+#: size that an average bucket may reach before its name takes one more coordinate
+BUCKET_ROWS = 1000
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -135,7 +135,8 @@ def link_vectors(
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     width = first[0]
     names = 2 << max(1, (width - 1).bit_length())
-    parts = max(1, ceil(log(max(1.0, total / BUCKET_ROWS)) / log(names)))
+    groups = distinct.agg(F.count_distinct("grp")).first()[0]
+    parts = max(1, ceil(log(max(1.0, 2 * total / groups / BUCKET_ROWS)) / log(names)))
     tables = tables_needed(width, cosine, parts, miss)
 
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
