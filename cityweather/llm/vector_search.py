@@ -64,14 +64,25 @@ def probes_needed(rows: np.ndarray, centres: np.ndarray, k: int, recall: float)
     return int(np.quantile(ranks, recall, method="higher")) + 1
 
 
-def scan(queries: np.ndarray, rows: np.ndarray, turn: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row) that survive the column-wise scan: every query's likely k best."""
+def known_floors(ids: np.ndarray, queries: np.ndarray, known_ids: np.ndarray, known: np.ndarray, k: int) -> np.ndarray:
+    """The k-th best score of each query among the fitted rows: its k best of all rows score no less."""
+    floors = []
+    for begin in range(0, len(queries), 256):
+        scores = queries[begin : begin + 256] @ known.T
+        scores[ids[begin : begin + 256][:, None] == known_ids] = -np.inf
+        floors.append(np.partition(scores, -k, axis=1)[:, -k] if len(known) >= k else np.full(len(scores), -np.inf))
+    return np.concatenate(floors)
+
+
+def scan(queries: np.ndarray, rows: np.ndarray, floor: np.ndarray, turn: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, row) that survive the column-wise scan: every query's likely k best above its floor."""
     q, x = queries @ turn, rows @ turn
     width = q.shape[1]
     sizes = np.linalg.norm(q, axis=1), np.linalg.norm(x, axis=1)
     # the k-th best of the first rows is a floor for the k-th best of all
     start = q @ x[: max(4 * k, 64)].T
-    floor = np.partition(start, -k, axis=1)[:, -k] if start.shape[1] >= k else np.full(len(q), -np.inf)
+    if start.shape[1] >= k:
+        floor = np.maximum(floor, np.partition(start, -k, axis=1)[:, -k])
     left, right = np.divmod(np.arange(len(q) * len(x)), max(1, len(x)))
     partial = np.zeros(len(left))
     for begin in range(0, width, COLUMNS):
@@ -98,7 +109,8 @@ def search(rows: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
     if not total:
         return empty
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) <= int(min(1.0, 0.9 * FIT_ROWS / total) * (1 << 40))).limit(FIT_ROWS).toArrow()
-    known = matrix(sample["vector"]) if sample.num_rows else matrix(rows.limit(100).toArrow()["vector"])
+    sample = sample if sample.num_rows else rows.limit(100).toArrow()
+    known, known_ids = matrix(sample["vector"]), sample["id"].to_numpy()
     centres = fit_centres(known, min(MAX_LISTS, max(1, total // LIST_ROWS)))
     probes = probes_needed(known, centres, k, recall)
     turn = np.linalg.qr(np.random.default_rng(5).normal(size=(known.shape[1], known.shape[1])))[0]
@@ -112,13 +124,16 @@ def search(rows: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                order = np.argsort(-(matrix(batch.column("vector")) @ centres.T), axis=1, kind="stable")[:, :probes].astype(np.int32)
+                vectors = matrix(batch.column("vector"))
+                order = np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :probes].astype(np.int32)
+                floors = known_floors(batch.column("id").to_numpy(), vectors, known_ids, known, k)
                 row = pa.array(np.repeat(np.arange(len(order)), order.shape[1]))
-                yield pa.RecordBatch.from_arrays([pa.array(order.ravel()), batch.column("id").take(row), batch.column("vector").take(row)], names=["list", "id", "vector"])
+                columns = [pa.array(order.ravel()), batch.column("id").take(row), batch.column("vector").take(row), pa.array(floors).take(row)]
+                yield pa.RecordBatch.from_arrays(columns, names=["list", "id", "vector", "floor"])
 
     schema = "list int, id bigint, vector array<double>"
     dealt = stored(rows.mapInArrow(deal, schema), "vector-lists")
-    asked = stored(queries.mapInArrow(probe, schema), "vector-probes")
+    asked = stored(queries.mapInArrow(probe, schema + ", floor double"), "vector-probes")
 
     # lists and their queries are cut into blocks; each block of rows meets each block of queries
     def blocks(df: DataFrame, size: int, name: str) -> DataFrame:
@@ -129,7 +144,7 @@ def search(rows: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
 
     def spread(df: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         part = F.pmod(F.xxhash64("id"), F.col(own)).cast("int")
-        return df.join(plan, "list").select("list", part.alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "id", "vector", F.lit(asks).alias("asks"))
+        return df.join(plan, "list").select("list", part.alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "id", "vector", F.col("floor") if asks else F.lit(None).cast("double").alias("floor"), F.lit(asks).alias("asks"))
 
     tiles = spread(dealt, "row_blocks", "query_blocks", False).unionByName(spread(asked, "query_blocks", "row_blocks", True))
 
@@ -137,15 +152,17 @@ def search(rows: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
         asks, ids, vectors = tile["asks"].to_numpy(), tile["id"].to_numpy(), matrix(tile["vector"])
         order = np.argsort(ids[~asks], kind="stable")
         row_ids, x = ids[~asks][order], vectors[~asks][order]
-        query_ids, q = ids[asks], vectors[asks]
+        query_ids, q, floor = ids[asks], vectors[asks], tile["floor"].to_numpy()[asks]
         out = []
         for begin in range(0, len(q) if len(x) else 0, 256):
             # one more than k, as a query may find itself
-            left, right = scan(q[begin : begin + 256], x, turn, k + 1)
+            left, right = scan(q[begin : begin + 256], x, floor[begin : begin + 256], turn, k + 1)
             left = left + begin
             other = query_ids[left] != row_ids[right]
             left, right = left[other], right[other]
             score = np.einsum("ij,ij->i", q[left], x[right])
+            able = score >= floor[left] - 1e-9 * np.abs(floor[left])
+            left, right, score = left[able], right[able], score[able]
             place = np.lexsort((row_ids[right], -score, left))
             left, right, score = left[place], right[place], score[place]
             rank = np.arange(len(left)) - np.searchsorted(left, left)
