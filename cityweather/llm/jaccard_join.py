@@ -29,10 +29,13 @@ from pyspark.sql import functions as F
 
 from cityweather.llm.storage import broadcast_if_small, stored
 from cityweather.llm.text import lower_words, mix, text_chunks
+from cityweather.llm.vectors import self_tiles
 from cityweather.operators.components import bipartite_components
 
 #: bands of minimum hashes and hashes per band
 BANDS, BAND_HASHES = 42, 4
+#: rows of a key's block; a tile holds two blocks at most
+TILE_ROWS = 2000
 _FACTORS = np.random.default_rng(41).integers(1, 1 << 31, (BANDS * BAND_HASHES, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -148,6 +151,54 @@ def _bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return sides.select("a", "b", *rest, "n_a", "n_b", "bits_a", "bits_b").mapInArrow(test, kinds)
 
 
+def compatible_pairs(n: np.ndarray, bitmaps: list[bytes], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows whose sizes and bitmaps leave room for the wanted overlap; rows are sorted by size."""
+    width = np.array([len(b) for b in bitmaps])
+    for size in np.unique(width).tolist():
+        own, wide = np.flatnonzero(width == size), np.flatnonzero(width == 2 * size)
+        bits = np.frombuffer(b"".join(bitmaps[i] for i in own), dtype="<u8").reshape(len(own), -1)
+        halves = np.frombuffer(b"".join(bitmaps[i] for i in wide), dtype="<u8").reshape(len(wide), 2, size // 8)
+        # sets of compatible sizes have equal widths, or one is double and folds to the other
+        other, theirs = np.concatenate([own, wide]), np.concatenate([bits, halves[:, 0] ^ halves[:, 1]]) if len(wide) else bits
+        for begin in range(0, len(own), 64):
+            left = own[begin : begin + 64]
+            # the size band of these rows
+            last = np.searchsorted(n[other], 100 * n[left[-1]] // percent, side="right")
+            right = other[begin:last]
+            both = n[left][:, None] + n[right][None, :]
+            differ = np.zeros(both.shape, dtype=np.int64)
+            for word in range(bits.shape[1]):
+                differ += np.bitwise_count(bits[begin : begin + 64, word][:, None] ^ theirs[begin:last, word][None, :])
+            most = (both - differ) // 2
+            i, j = np.nonzero((100 * most >= percent * (both - most)) & (left[:, None] < right[None, :]))
+            yield left[i], right[j]
+
+
+def _tile_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b, shared) among rows (key, node, component_id) that lie in different components.
+
+    The rows of a key are compared in tiles of bounded size; only pairs within the bounds leave a tile.
+    """
+    tiles = self_tiles(rows, ["key"], "node", TILE_ROWS).join(nodes.select("node", "n", "bitmap"), "node")
+
+    def compare(tile: pa.Table) -> pa.Table:
+        order = np.argsort(tile["n"].to_numpy(), kind="stable")
+        node, component, block, n = (tile[c].to_numpy()[order] for c in ("node", "component_id", "block", "n"))
+        bitmaps = tile["bitmap"].to_pylist()
+        across = tile["low"][0].as_py() != tile["high"][0].as_py()
+        found = []
+        for i, j in compatible_pairs(n, [bitmaps[k] for k in order.tolist()], percent):
+            keep = component[i] != component[j]
+            if across:
+                keep &= block[i] != block[j]
+            found.append(np.stack([np.minimum(node[i], node[j])[keep], np.maximum(node[i], node[j])[keep]]))
+        pairs = np.concatenate(found, axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    pairs = tiles.groupBy("key", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose n-gram sets reach the threshold, by exact intersection."""
     sides = pairs.select("a", "b")
@@ -189,9 +240,9 @@ def link_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     signed = stored(signed.select("node", "n", "keys", "bitmap"), "ngram-nodes")
 
     # a node's best representative is the smallest node it shares most bands with
-    rows = signed.select("node", "n", F.explode("keys").alias("key"))
+    rows = signed.select("node", F.explode("keys").alias("key"))
     band = Window.partitionBy("key")
-    rows = rows.select("node", "n", "key", F.min("node").over(band).alias("head"), F.count(F.lit(1)).over(band).alias("_size"))
+    rows = rows.select("node", "key", F.min("node").over(band).alias("head"), F.count(F.lit(1)).over(band).alias("_size"))
     rows = stored(rows.where("_size > 1").drop("_size"), "ngram-bands")
     pairs = rows.where("head < node").groupBy(F.col("head").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
 
@@ -210,14 +261,10 @@ def link_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
     labels = components(links)
     # what is left: candidates of compatible sizes in different components
-    labelled = rows.drop("head").join(labels, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
+    labelled = rows.select("node", "key").join(labels, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
     mixed = labelled.groupBy("key").agg(F.min("component_id").alias("_low"), F.max("component_id").alias("_high")).where("_low < _high").select("key")
     labelled = stored(labelled.join(mixed, "key", "left_semi"), "ngram-mixed")
-    one, two = labelled.alias("x"), labelled.alias("y")
-    fits = (F.col("x.component_id") != F.col("y.component_id")) & (F.col("x.node") < F.col("y.node"))
-    fits &= (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-    rest = one.join(two, (F.col("x.key") == F.col("y.key")) & fits).groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-    rest = stored(_bounded(rest, signed, percent), "ngram-rest")
+    rest = stored(_tile_pairs(labelled, signed, percent), "ngram-rest")
     most = 2
     while rest.limit(1).count():
         tried = stored(best(rest, most), "ngram-tried")
