@@ -64,14 +64,20 @@ def probes_needed(rows: np.ndarray, centres: np.ndarray, k: int, recall: float)
     return int(np.quantile(ranks, recall, method="higher")) + 1
 
 
-def known_floors(ids: np.ndarray, queries: np.ndarray, known_ids: np.ndarray, known: np.ndarray, k: int) -> np.ndarray:
-    """The k-th best score of each query among the fitted rows: its k best of all rows score no less."""
-    floors = []
+def known_best(ids: np.ndarray, queries: np.ndarray, known_ids: np.ndarray, known: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of each query's k best fitted rows; the query itself scores minus infinity."""
+    k, places, scores = min(k, len(known)), [], []
     for begin in range(0, len(queries), 256):
-        scores = queries[begin : begin + 256] @ known.T
-        scores[ids[begin : begin + 256][:, None] == known_ids] = -np.inf
-        floors.append(np.partition(scores, -k, axis=1)[:, -k] if len(known) >= k else np.full(len(scores), -np.inf))
-    return np.concatenate(floors)
+        part = queries[begin : begin + 256]
+        rough = part @ known.T
+        own = ids[begin : begin + 256][:, None] == known_ids
+        rough[own] = -np.inf
+        top = np.argpartition(-rough, k - 1, axis=1)[:, :k]
+        exact = np.einsum("ij,ikj->ik", part, known[top])
+        exact[np.take_along_axis(own, top, axis=1)] = -np.inf
+        places.append(top)
+        scores.append(exact)
+    return np.concatenate(places), np.concatenate(scores)
 
 
 def scan(queries: np.ndarray, rows: np.ndarray, floor: np.ndarray, turn: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +132,21 @@ def search(rows: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
             if batch.num_rows:
                 vectors = matrix(batch.column("vector"))
                 order = np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :probes].astype(np.int32)
-                floors = known_floors(batch.column("id").to_numpy(), vectors, known_ids, known, k)
+                best_known = known_best(batch.column("id").to_numpy(), vectors, known_ids, known, k)[1]
+                floors = best_known.min(axis=1) if best_known.shape[1] == k else np.full(len(vectors), -np.inf)
                 row = pa.array(np.repeat(np.arange(len(order)), order.shape[1]))
                 columns = [pa.array(order.ravel()), batch.column("id").take(row), batch.column("vector").take(row), pa.array(floors).take(row)]
                 yield pa.RecordBatch.from_arrays(columns, names=["list", "id", "vector", "floor"])
 
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                ids = batch.column("id").to_numpy()
+                places, scores = known_best(ids, matrix(batch.column("vector")), known_ids, known, k)
+                real = np.isfinite(scores)
+                columns = [np.repeat(ids, places.shape[1]).reshape(places.shape)[real], known_ids[places][real], scores[real]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
+
     schema = "list int, id bigint, vector array<double>"
     dealt = stored(rows.mapInArrow(deal, schema), "vector-lists")
     asked = stored(queries.mapInArrow(probe, schema + ", floor double"), "vector-probes")
@@ -172,5 +188,8 @@ def search(rows: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
         return pa.table({"query_id": parts[0], "id": parts[1], "score": parts[2]})
 
     found = tiles.groupBy("list", "row_blocks", "query_blocks").applyInArrow(best, "query_id bigint, id bigint, score double")
+    # the fitted rows that set the floors are results too, whatever list they lie in
+    found = found.unionByName(queries.mapInArrow(fitted, "query_id bigint, id bigint, score double"))
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
