@@ -17,12 +17,16 @@ def _name(c: Column | str) -> Column:
 
 
 def exact_mean(c: Column | str, scale: int = 4) -> Column:
-    """Arithmetic mean of the non-null values, summed exactly in decimal.
+    """Arithmetic mean of the non-null values; null when there are none.
 
-    Readings carry at most ``scale`` decimals. Null when there are no values.
+    The sum is exact where every value of the group has at most ``scale`` decimals and
+    fits a decimal. Otherwise the mean is the ordinary one of doubles.
     """
-    x = _name(c).cast(f"decimal(18,{scale})")
-    return (F.sum(x).cast("double") / F.nullif(F.count(x), F.lit(0))).alias("mean")
+    value = _name(c)
+    x = value.try_cast(f"decimal(18,{scale})")
+    fits = F.bool_and(F.when(value.isNotNull(), F.coalesce(x.cast("double") == value.cast("double"), F.lit(False))))
+    exact = F.sum(x).cast("double") / F.nullif(F.count(x), F.lit(0))
+    return F.when(fits, exact).otherwise(F.avg(value.cast("double"))).alias("mean")
 
 
 def lower_median(column: str) -> Column:

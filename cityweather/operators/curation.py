@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityweather.session import read_if_present
+
 READING_KEY = ["climate_id", "observed_at"]
 _ORDER = ["revision", "ingested_at", "report_id"]
 
@@ -44,10 +46,8 @@ class UpsertTable:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/log")
-        except Exception:
-            return None
+        # the schema keeps ids such as 20210105 as text
+        return read_if_present(self.spark, f"{self.root}/log", "version int, batch string")
 
     def committed(self) -> dict[str, int]:
         """Committed batch ids and the version each produced (a small table)."""
@@ -75,7 +75,7 @@ class UpsertTable:
         rows = batch if current is None else current.unionByName(batch.select(*current.columns))
         merged = latest_versions(rows)
         merged.write.mode("overwrite").parquet(f"{self.root}/snapshot/version={version}")
-        record = self.spark.createDataFrame([(batch_id, version)], "batch string, version int")
+        record = self.spark.createDataFrame([(version,)], "version int")
         record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
         return True
 

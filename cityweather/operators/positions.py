@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityweather.session import new_run_dir
+
 _SHIFT = 2**33
 
 
@@ -22,10 +24,13 @@ def with_positions(df: DataFrame, name: str = "position") -> DataFrame:
     Call it on a DataFrame whose partitions are already in the wanted order
     (a sorted DataFrame, or a single file read split by split).
     """
-    # both uses of ``tagged`` sit in one plan, so they share its (reused) input
+    # stored once: rows keep their ids however often the table is read
     tagged = df.withColumn("_id", F.monotonically_increasing_id()).withColumn(
         "_part", F.floor(F.col("_id") / F.lit(_SHIFT)).cast("bigint")
     )
+    path = new_run_dir(df.sparkSession, "positions")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

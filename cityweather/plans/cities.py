@@ -68,8 +68,13 @@ def city_monthly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def city_month_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per city with its mean temperature for each month, m01 to m12."""
-    monthly = city_monthly(urban_pairs(spark, base_dir)).withColumn("m", F.month("month"))
-    wide = monthly.groupBy("city").pivot("m", list(range(1, 13))).agg(F.first("mean"))
+    return month_pivot(urban_pairs(spark, base_dir))
+
+
+def month_pivot(pairs: DataFrame) -> DataFrame:
+    """Mean temperature per city and calendar month; the same month of several years pools."""
+    dated = pairs.where(F.col("date").isNotNull() & F.col("city").isNotNull()).withColumn("m", F.month("date"))
+    wide = dated.groupBy("city").pivot("m", list(range(1, 13))).agg(exact_mean("mean_temperature"))
     return wide.select("city", *[F.col(str(i)).alias(f"m{i:02d}") for i in range(1, 13)])
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # settings the jobs are designed for: adaptive execution re-plans joins and
 # aggregates from measured sizes, splits skewed join partitions and sizes the
@@ -20,17 +21,27 @@ RECOMMENDED_CONF = {
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: ``spark.checkpoint.dir``.
 
-    Falls back to the SparkContext checkpoint folder, then to the warehouse
-    folder, which on a cluster also lives on shared storage.
+    Falls back to the SparkContext's checkpoint folder. Without either it raises an
+    error, as a local folder would lose data on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path; any other error is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/cityweather-{label}-{uuid.uuid4().hex[:12]}"

@@ -10,11 +10,14 @@ distributed pass over the lines plus a join with the (small) table of headers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# the CSV options used both to read drops and to write our own exports
+# the CSV options used both to read drops and to write our own exports; a quote in a field is doubled
 CSV_TEXT_OPTIONS = {
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -25,39 +28,31 @@ def read_csv_by_header(
     paths: str | list[str],
     columns: dict[str, str],
     key_columns: tuple[str, ...],
-    max_fields: int = 64,
+    names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read CSV files whose headers may differ, binding ``columns`` by name.
 
-    ``key_columns`` are names every header holds; a line whose fields include
-    all of them is taken as its file's header. Columns missing from a file
-    read as null; unknown columns are ignored. Values are cast to the declared
-    types with ``try_cast``, so bad text becomes null.
+    Files with the same header are read together. ``names`` maps a column to its name in
+    the files where that differs. A file without one of ``key_columns`` raises an error. Other
+    missing columns read as null, and unknown ones are ignored. Values are cast to the
+    declared types with ``try_cast``, so bad text becomes null.
     """
+    names = names or {}
     paths = [paths] if isinstance(paths, str) else list(paths)
-    field_schema = ", ".join(f"f{i} string" for i in range(max_fields))
-    lines = (
-        spark.read.text(paths)
-        .where(F.length("value") > 0)
-        .select(
-            F.input_file_name().alias("_file"),
-            F.from_csv("value", field_schema, CSV_TEXT_OPTIONS).alias("_row"),
-        )
-        .select("_file", F.array(*[F.col(f"_row.f{i}") for i in range(max_fields)]).alias("_fields"))
-    )
-    is_header = F.lit(True)
-    for k in key_columns:
-        # array_contains is null, not false, for an array holding nulls
-        is_header = is_header & F.coalesce(F.array_contains("_fields", k), F.lit(False))
-    headers = lines.where(is_header).select(
-        "_file", F.filter("_fields", lambda x: x.isNotNull()).alias("_names")
-    )
-    data = lines.where(~is_header)
-    # one header row per file: a small table, joined on the file name
-    joined = data.join(F.broadcast(headers), "_file")
-    out = []
-    for name, dtype in columns.items():
-        pos = F.array_position("_names", name)
-        value = F.when(pos > 0, F.element_at("_fields", pos.cast("int")))
-        out.append(value.try_cast(dtype).alias(name))
-    return joined.select(out)
+    reader = spark.read.options(header="true", **CSV_TEXT_OPTIONS)
+    # one name per file, as the file listing itself has; only the first line of each file is read here
+    files = [r["path"] for r in spark.read.format("binaryFile").load(paths).where("length > 0").select("path").collect()]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(files):
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = []
+    for header, group in by_header.items():
+        missing = [names.get(k, k) for k in key_columns if names.get(k, k) not in header]
+        if missing:
+            raise ValueError(f"{group[0]} has no column {', '.join(missing)}")
+        part = reader.csv(group)
+        found = {c: F.col(f"`{names.get(c, c)}`") if names.get(c, c) in header else F.lit(None) for c in columns}
+        parts.append(part.select(*[found[c].try_cast(kind).alias(c) for c, kind in columns.items()]))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` {kind}" for c, kind in columns.items()))
+    return reduce(DataFrame.unionByName, parts)

@@ -28,7 +28,6 @@ def spark():
     # the jobs keep state under spark.checkpoint.dir; give tests their own when unset
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="cityweather-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
