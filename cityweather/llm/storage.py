@@ -38,8 +38,9 @@ BROADCAST_ROWS = 4_000_000
 
 
 def broadcast_if_small(ids: DataFrame) -> DataFrame:
-    """Mark a narrow table for a broadcast join if its counted size allows; else leave the join to shuffle."""
-    return F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids
+    """Store a narrow table and mark it for a broadcast join if its size allows; else leave the join to shuffle."""
+    ids = stored(ids, "keys")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
 def schema_with(field: StructField, rest: str) -> StructType:

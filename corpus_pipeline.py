@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cityweather.llm import jaccard_join, language, mixing, packing, quality
 from cityweather.llm.queries import LANGUAGE_WEIGHTS, SEQUENCE_TOKENS, bpe_path, document_records
-from cityweather.llm.storage import broadcast_if_small
+from cityweather.llm.storage import broadcast_if_small, stored
 from cityweather.session import new_run_dir
 
 _KEY = "_pipeline_key"
@@ -35,8 +35,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose language is identified as one of the wanted ones."""
     records = document_records(docs).withColumn(_KEY, F.xxhash64("doc_id", "text"))
-    named = language.identify_language(records, _KEY, list(LANGUAGE_WEIGHTS)).where("language is not null")
-    return _keyed(docs).join(broadcast_if_small(named.select(_KEY).distinct()), _KEY, "left_semi").select(*docs.columns)
+    # stored before the filter, which would otherwise be planned into every step of the evidence
+    named = stored(language.identify_language(records, _KEY, list(LANGUAGE_WEIGHTS)).select(_KEY, "language"), "languages")
+    wanted = named.where("language is not null").select(_KEY).distinct()
+    return _keyed(docs).join(broadcast_if_small(wanted), _KEY, "left_semi").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
