@@ -1,7 +1,6 @@
 """Grouped daily statistics: one aggregate per table, exact mean and lower median.
 
-The reference job computed the mean and the median in separate aggregates and
-joined them; here both come from one ``groupBy().agg()``, so each table costs a
+Mean and median come from one ``groupBy().agg()``, so each table costs a
 single shuffle of partial aggregates. Groups with a null key are dropped, as
 they form no row of a published table.
 """
@@ -48,13 +47,6 @@ def approx_median(
     )
 
 
-def non_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    cond: Column = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.where(cond)
-
-
 def exact_mean_decimal(c: str, scale: int = 4) -> Column:
     """The exact mean as a decimal (for presentation that must round exactly)."""
     x = F.col(c).cast(f"decimal(18,{scale})")
@@ -91,11 +83,11 @@ def stats_from_histogram(hist: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(valued).over(w_all).alias("_total"),
         F.sum(valued).over(w_cum).alias("_cum"),
     )
-    dec = F.col("value").cast("decimal(18,4)")
+    # as in exact_mean: summed in decimal where every value of the group fits one unchanged
+    dec = F.col("value").try_cast("decimal(18,4)")
+    fits = F.bool_and(F.when(F.col("value").isNotNull(), F.coalesce(dec.cast("double") == F.col("value"), F.lit(False))))
+    total = F.when(fits, F.sum(dec * F.col("n")).cast("double")).otherwise(F.sum(F.col("value") * F.col("n")))
     return ranked.groupBy(*keys).agg(
         F.min(F.when(F.col("value").isNotNull() & (F.col("_cum") * 2 >= F.col("_total")), F.col("value"))).alias("median"),
-        (
-            F.sum(F.when(F.col("value").isNotNull(), dec * F.col("n"))).cast("double")
-            / F.nullif(F.sum(valued), F.lit(0))
-        ).alias("mean"),
+        (total / F.nullif(F.sum(valued), F.lit(0))).alias("mean"),
     )

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityweather.functions.parse import strip_ws, utc_day
 from cityweather.operators.observations import normalize_observations as _normalize
 from cityweather.operators.places import classify_places as _classify
 from cityweather.operators.places import urban_places as _urban
-from cityweather.operators.spatial import match_within_radius
+from cityweather.operators.spatial import bounded_broadcast, match_places, match_within_radius
 from cityweather.operators.summary import approx_median, mean_median
-from cityweather.plans.inputs import place_pairs, readings, urban, urban_pairs
-from cityweather.sources.tables import read_observations, read_places
+from cityweather.plans.inputs import all_places, place_pairs, readings, urban, urban_pairs
+from cityweather.sources.tables import read_observations, read_places, read_provinces
 
 PAIR_COLUMNS = ["place_id", "city", "report_id", "date", "mean_temperature"]
 
@@ -112,6 +113,28 @@ def province_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return mean_median(pairs, ["province", "date"]).select("province", "date", "mean", "median")
 
 
+def province_city_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily statistics per province and urban city name, so same-named places of two provinces stay apart."""
+    places = all_places(spark, base_dir).where("urban").withColumnRenamed("admin", "province")
+    pairs = match_places(places, readings(spark, base_dir), place_columns=("province", "city"))
+    return mean_median(pairs, ["province", "city", "date"]).select("province", "city", "date", "median", "mean")
+
+
+def local_day_national_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """National daily statistics by the local day of each reading's province.
+
+    The day comes from the time the reading refers to, so rows whose stated day
+    is missing or malformed count too. Rows of an unknown province are left out.
+    """
+    provinces = read_provinces(spark, base_dir).select("province_code", "utc_offset_hours")
+    rows = readings(spark, base_dir, keep=("province_code", "observed_at")).drop("date")
+    rows = rows.withColumn("province_code", F.upper(strip_ws("province_code")))
+    shift = F.round(F.col("utc_offset_hours") * 3_600_000_000).cast("bigint")
+    local = utc_day(F.timestamp_micros(F.unix_micros("observed_at") + shift))
+    dated = rows.join(bounded_broadcast(provinces), "province_code").withColumn("date", local)
+    return national_stats(match_places(urban(spark, base_dir), dated))
+
+
 def radius_matches(spark: SparkSession, base_dir: str, km: float = 11.0) -> DataFrame:
     """Urban place and reading pairs within a true great-circle distance."""
     return match_within_radius(urban(spark, base_dir), readings(spark, base_dir), km=km).select(

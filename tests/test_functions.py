@@ -79,16 +79,19 @@ def test_grid_cell_rounds_ties_away_from_zero(spark):
 @pytest.mark.parametrize(
     "proper,total,urban",
     [
-        (2499, 6000, False),
-        (2499, 2499, False),
-        (50001, 95000, True),
+        # a small place is urban only if all of its people live in the place proper
+        (7300, 7300, True),
+        (7300, 7301, False),
         (2500, 2500, True),
-        (44900, 45000, False),
-        (50000, 50000, True),
-        (50000, 51000, False),
-        (60000, None, True),
-        (3000, None, False),
-        (None, 3000, False),
+        (2499, 2499, False),
+        # above 50,000 the total no longer matters
+        (50000, 812000, False),
+        (50001, 812000, True),
+        # a missing number fails only the tests that use it
+        (640000, None, True),
+        (18000, None, False),
+        (None, 18000, False),
+        (None, None, False),
     ],
 )
 def test_urban_rule(spark, proper, total, urban):
@@ -99,12 +102,12 @@ def test_urban_rule(spark, proper, total, urban):
 @pytest.mark.parametrize(
     "a,b,grid,flt",
     [
-        (12.5, 12.4, True, True),
-        (12.4, 12.5, True, True),
-        (12.4, 12.4, True, True),
-        (12.6, 12.4, False, False),
-        (43.7, 43.8, True, False),
+        (-71.3, -71.3, True, True),
+        (0.0, 0.1, True, True),
+        (0.1, 0.0, True, True),
+        (43.7, 43.8, True, False),  # the doubles lie slightly more than 0.1 apart
         (51.0, 51.2, False, False),
+        (-0.1, 0.1, False, False),
     ],
 )
 def test_axis_adjacency(spark, a, b, grid, flt):
