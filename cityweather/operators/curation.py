@@ -9,15 +9,19 @@ the choice is the same however the feed is split into batches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityweather.functions.parse import utc_day
 from cityweather.session import read_if_present
 
 READING_KEY = ["climate_id", "observed_at"]
 _ORDER = ["revision", "ingested_at", "report_id"]
+#: stands for the month of readings without a time
+_NO_MONTH = "none"
 
 
 def latest_versions(observations: DataFrame) -> DataFrame:
@@ -32,50 +36,56 @@ def latest_versions(observations: DataFrame) -> DataFrame:
 class UpsertTable:
     """A stored table of the latest version of each reading, merged batch by batch.
 
-    Layout under ``root``: ``snapshot/version=<n>`` holds complete table
-    versions and ``log/batch=<id>`` one commit record per merged batch. A batch
-    is merged by writing a new version (never overwriting the one being read)
-    and then recording the commit, so a stop at any point leaves the last
-    committed version intact, and rerunning a committed batch is skipped.
-    Versions are written to fresh folders; earlier ones can be expired by the
-    caller once no reader uses them.
+    Layout under ``root``: ``snapshot/<version>/observed_month=<month>`` holds the
+    readings of one month, and ``log/batch=<id>`` names the months that a merged
+    batch replaced. Merging writes only the months that the batch touches, each to
+    a new folder, and then records the commit. A stop at any point leaves the
+    last committed table intact, and a committed batch is skipped when it is
+    run again. Replaced months can be expired by the caller once no reader
+    uses them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log(self) -> DataFrame | None:
-        # the schema keeps ids such as 20210105 as text
-        return read_if_present(self.spark, f"{self.root}/log", "version int, batch string")
+    def _log(self) -> list:
+        """One row per batch and month it replaced (a small table); the schema keeps ids such as 20210105 as text."""
+        log = read_if_present(self.spark, f"{self.root}/log", "version int, folder string, month string, batch string")
+        return [] if log is None else log.collect()
 
     def committed(self) -> dict[str, int]:
-        """Committed batch ids and the version each produced (a small table)."""
-        log = self._log()
-        if log is None:
-            return {}
-        return {r["batch"]: r["version"] for r in log.select("batch", "version").collect()}
+        """Committed batch ids and the version each produced."""
+        return {r["batch"]: r["version"] for r in self._log()}
 
-    def current_version(self) -> int:
-        done = self.committed()
-        return max(done.values()) if done else 0
+    def _read(self, log: list, months: set[str] | None = None) -> DataFrame | None:
+        """The current rows, of some months only if given; None if there are no such months."""
+        newest = {r["month"]: r["folder"] for r in sorted(log, key=lambda r: r["version"])}
+        paths = [f"{self.root}/snapshot/{f}/observed_month={m}" for m, f in newest.items() if months is None or m in months]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def read(self) -> DataFrame | None:
-        v = self.current_version()
-        if v == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/snapshot/version={v}")
+        """The current table; None before the first merge."""
+        return self._read(self._log())
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Merge one batch of raw feed rows; False when it was already committed."""
-        if batch_id in self.committed():
+        log = self._log()
+        if any(r["batch"] == batch_id for r in log):
             return False
-        version = self.current_version() + 1
-        current = self.read()
-        rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-        merged = latest_versions(rows)
-        merged.write.mode("overwrite").parquet(f"{self.root}/snapshot/version={version}")
-        record = self.spark.createDataFrame([(version,)], "version int")
+        version = max((r["version"] for r in log), default=0) + 1
+        month = F.coalesce(F.date_format(utc_day("observed_at"), "yyyy-MM"), F.lit(_NO_MONTH))
+        months = {r[0] for r in batch.select(month).distinct().collect()} or {_NO_MONTH}
+        current = self._read(log, months)
+        merged = latest_versions(batch if current is None else current.unionByName(batch.select(*current.columns)))
+        folder = f"{version}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/snapshot/{folder}"
+        if len(months) > 1:
+            merged.withColumn("observed_month", month).write.partitionBy("observed_month").parquet(path)
+        else:
+            # also keeps the columns of an empty batch
+            merged.write.parquet(f"{path}/observed_month={min(months)}")
+        record = self.spark.createDataFrame([(version, folder, m) for m in sorted(months)], "version int, folder string, month string")
         record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
         return True
 

@@ -83,11 +83,11 @@ def stats_from_histogram(hist: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(valued).over(w_all).alias("_total"),
         F.sum(valued).over(w_cum).alias("_cum"),
     )
-    # as in exact_mean: summed in decimal where every value of the group fits one unchanged
-    dec = F.col("value").try_cast("decimal(18,4)")
-    fits = F.bool_and(F.when(F.col("value").isNotNull(), F.coalesce(dec.cast("double") == F.col("value"), F.lit(False))))
-    total = F.when(fits, F.sum(dec * F.col("n")).cast("double")).otherwise(F.sum(F.col("value") * F.col("n")))
+    dec = F.col("value").cast("decimal(18,4)")
     return ranked.groupBy(*keys).agg(
         F.min(F.when(F.col("value").isNotNull() & (F.col("_cum") * 2 >= F.col("_total")), F.col("value"))).alias("median"),
-        (total / F.nullif(F.sum(valued), F.lit(0))).alias("mean"),
+        (
+            F.sum(F.when(F.col("value").isNotNull(), dec * F.col("n"))).cast("double")
+            / F.nullif(F.sum(valued), F.lit(0))
+        ).alias("mean"),
     )

@@ -105,7 +105,7 @@ def test_urban_rule(spark, proper, total, urban):
         (-71.3, -71.3, True, True),
         (0.0, 0.1, True, True),
         (0.1, 0.0, True, True),
-        (43.7, 43.8, True, False),  # the doubles lie slightly more than 0.1 apart
+        (43.7, 43.8, True, False),  # the doubles do not differ by exactly 0.1
         (51.0, 51.2, False, False),
         (-0.1, 0.1, False, False),
     ],
