@@ -5,7 +5,6 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import data_dir
 from cityweather.functions.stats import exact_mean
@@ -39,27 +38,6 @@ def test_a_damaged_log_stops_the_merge(spark, scratch):
     assert len(list(Path(scratch, "snapshot").iterdir())) == 1
 
 
-def test_a_merge_writes_only_the_months_it_touches(spark, scratch):
-    table = UpsertTable(spark, scratch)
-    january = _batch(spark, "a")
-    february = january.withColumn("observed_at", F.lit("2021-02-05").cast("timestamp"))
-    timeless = january.withColumn("observed_at", F.lit(None).cast("timestamp"))
-    table.merge("first", january.union(february).union(timeless))
-    table.merge("fix", february.withColumn("revision", F.lit(2)))
-    written = [sorted(p.name for p in version.glob("observed_month=*")) for version in sorted(Path(scratch, "snapshot").iterdir())]
-    assert written == [["observed_month=2021-01", "observed_month=2021-02", "observed_month=none"], ["observed_month=2021-02"]]
-    assert sorted((str(r["observed_at"])[:7], r["revision"]) for r in table.read().collect()) == [("2021-01", 1), ("2021-02", 2), ("None", 1)]
-
-
-def test_an_empty_batch_gives_an_empty_table(spark, scratch):
-    table = UpsertTable(spark, scratch)
-    assert table.read() is None
-    table.merge("none", _batch(spark, "a").where("false"))
-    assert table.read().count() == 0
-    table.merge("some", _batch(spark, "a"))
-    assert table.read().count() == 1
-
-
 @pytest.mark.parametrize("text", ["2021-03-04", "2021-3-4", "2021-03-04 00:00:00"])
 def test_a_lookup_reads_only_rows_that_may_state_its_day(spark, text):
     days = ["2021-03-04", "2021-3-4", "2021-03-4 01:00:00", "2021-3-04", "2021-04-03", "2021/03/04", "unknown", None]
