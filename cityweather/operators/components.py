@@ -6,7 +6,7 @@ minimums, then jumps each label to its own label's label, which shortens long
 chains. Rounds repeat until no label changes. Every round's labels are written
 as a table under the session's shared folder and read back, which cuts the
 lineage and lets a lost executor recompute one round instead of all of them.
-No group is collected: each round is two joins and two aggregations.
+No group is collected: each round is a few joins and two aggregations.
 """
 
 from __future__ import annotations
@@ -24,32 +24,25 @@ def bipartite_components(spark: SparkSession, edges: DataFrame, left: str, right
 
     ``edges`` holds (left, right) pairs. Output: left, component_id.
     """
-    edges = edges.select(left, right).distinct()
     work = new_run_dir(spark, "components")
-    path = f"{work}/round=0"
-    edges.write.mode("overwrite").parquet(f"{work}/edges")
-    edges = spark.read.parquet(f"{work}/edges")
-    labels = edges.select(left).distinct().withColumn("label", F.col(left))
-    labels.write.mode("overwrite").parquet(path)
-    labels = spark.read.parquet(path)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    def pulled(labelled: DataFrame) -> DataFrame:
+        """Per left node its own label (``old``) and the smallest one among the left nodes it shares a right node with."""
+        least = labelled.groupBy(right).agg(F.min("label").alias("least"))
+        return labelled.join(least, right).groupBy(left).agg(F.min("label").alias("old"), F.min("least").alias("label"))
+
+    edges = kept(edges.select(left, right).dropna().distinct(), "edges")
+    labels = kept(pulled(edges.withColumn("label", F.col(left))), "round=0")
     for i in count(1):
-        # left -> right: a right node takes the smallest label of its left nodes
-        right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("rlabel"))
-        # right -> left: a left node takes the smallest label among its right nodes
-        pulled = edges.join(right_labels, right).groupBy(left).agg(F.min("rlabel").alias("pulled"))
-        step = labels.join(pulled, left).select(left, F.least("label", "pulled").alias("label"))
-        # pointer jump: follow the label to that node's own label
-        jump = step.select(F.col(left).alias("_to"), F.col("label").alias("_via"))
-        jumped = step.join(jump, step["label"] == jump["_to"], "left").select(
-            left, F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label")
-        )
-        path = f"{work}/round={i}"
-        jumped.write.mode("overwrite").parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), left).where(
-            F.col("label") != F.col("_old")
-        )
-        labels = new
-        if changed.limit(1).count() == 0:
+        if labels.where("label != old").limit(1).count() == 0:
             break
-    return labels.withColumnRenamed("label", "component_id")
+        labels = labels.select(left, "label")
+        # pointer jump: follow the new label to that node's own label
+        jump = labels.select(F.col("label").alias("_via"), F.col(left).alias("_to"))
+        step = pulled(edges.join(labels, left)).join(jump, F.col("label") == F.col("_to"))
+        labels = kept(step.select(left, "old", F.least("label", "_via").alias("label")), f"round={i}")
+    return labels.select(left, F.col("label").alias("component_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityweather.functions.stats import lower_median
+from cityweather.functions.stats import exact_mean, lower_median
 from cityweather.operators.summary import exact_mean_decimal
 from cityweather.plans.daily import city_stats, national_stats
 from cityweather.plans.inputs import urban_pairs
@@ -14,15 +14,22 @@ from cityweather.sources.sinks import read_csv_lines, write_json_records, write_
 
 NATIONAL_SCHEMA = "median double, mean double, date date"
 CITY_SCHEMA = "median double, mean double, date date, city string"
+LEVELED_SCHEMA = "level string, city string, date date, median double, mean double"
 
 
 def leveled_stats(pairs: DataFrame) -> DataFrame:
-    """National and city statistics in one table: level, city, date, median, mean."""
-    nat = national_stats(pairs).select(
-        F.lit("national").alias("level"), F.lit(None).cast("string").alias("city"), "date", "median", "mean"
+    """National and city statistics in one table: level, city, date, median, mean.
+
+    Both come from one grouping-sets aggregate, so the pairs are computed once.
+    """
+    dated = pairs.where(F.col("date").isNotNull())
+    national = F.grouping("city") == 1
+    both = dated.groupingSets([["date"], ["date", "city"]], "date", "city").agg(
+        lower_median("mean_temperature").alias("median"),
+        exact_mean("mean_temperature").alias("mean"),
+        F.when(national, "national").otherwise("city").alias("level"),
     )
-    cit = city_stats(pairs).select(F.lit("city").alias("level"), "city", "date", "median", "mean")
-    return nat.unionByName(cit)
+    return both.where((F.col("level") == "national") | F.col("city").isNotNull()).select("level", "city", "date", "median", "mean")
 
 
 def json_records(stats: DataFrame) -> DataFrame:
@@ -36,20 +43,19 @@ def json_records(stats: DataFrame) -> DataFrame:
 
 
 def export_json(stats: DataFrame, out_dir: str) -> DataFrame:
-    """Write the records as JSON lines with the table schema alongside; returns them."""
-    records = json_records(stats)
+    """Write the rows and their records as JSON lines, with the table schema alongside; returns the records.
+
+    The records are made from the stored rows, so the statistics are computed once.
+    """
     write_json_records(stats, f"{out_dir}/rows")
+    records = json_records(stats.sparkSession.read.schema(LEVELED_SCHEMA).json(f"{out_dir}/rows"))
     records.select("record").write.mode("overwrite").text(f"{out_dir}/records")
     return records
 
 
 def stats_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export both statistics tables as JSON records with explicit nulls."""
-    stats = leveled_stats(urban_pairs(spark, base_dir))
-    out = new_run_dir(spark, "json-export")
-    export_json(stats, out)
-    rows = spark.read.schema("level string, city string, date date, median double, mean double").json(f"{out}/rows")
-    return json_records(rows)
+    return export_json(leveled_stats(urban_pairs(spark, base_dir)), new_run_dir(spark, "json-export"))
 
 
 def _label(dec) -> F.Column:

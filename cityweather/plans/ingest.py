@@ -15,10 +15,32 @@ def _as_text(columns: dict[str, str]) -> dict[str, str]:
     return {name: "string" for name in columns}
 
 
+def _typed(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return df.select([F.col(n).try_cast(t).alias(n) for n, t in columns.items()])
+
+
 def _empty_as_null(df: DataFrame) -> DataFrame:
     return df.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
+def read_places_csv(spark: SparkSession, paths: str | list[str], names: dict[str, str] | None = None) -> DataFrame:
+    """A place list CSV with the columns of the raw table ``places``, as the daily job takes it.
+
+    ``names`` maps a column to its name in the files. Only the city and its position are required.
+    """
+    raw = read_csv_by_header(spark, paths, _as_text(PLACE_COLUMNS), ("city", "lat", "lng"), names)
+    return _typed(_empty_as_null(raw), PLACE_COLUMNS)
+
+
+def read_observations_csv(spark: SparkSession, paths: str | list[str], names: dict[str, str] | None = None) -> DataFrame:
+    """Feed CSV drops with the columns of the raw table ``observations``; see ``read_places_csv``.
+
+    Only the position, the day and the mean temperature are required.
+    """
+    keys = ("lat", "lng", "local_date", "mean_temperature")
+    return _typed(_empty_as_null(read_csv_by_header(spark, paths, _as_text(OBSERVATION_COLUMNS), keys, names)), OBSERVATION_COLUMNS)
+
+
 def ingest_places_csv(spark: SparkSession, paths: str | list[str], out_path: str) -> str:
     """Read a place list CSV by header, cast once, write it as Parquet at ``out_path``.
 
@@ -44,8 +66,5 @@ def ingest_observations_csv(spark: SparkSession, paths: str | list[str], out_pat
     raw = _empty_as_null(
         read_csv_by_header(spark, paths, _as_text(OBSERVATION_COLUMNS), ("report_id", "climate_id"))
     )
-    bound = raw.select(
-        [F.col(n).try_cast(t).alias(n) if t != "string" else F.col(n) for n, t in OBSERVATION_COLUMNS.items()]
-    )
-    normalize_observations(bound).write.mode("overwrite").parquet(out_path)
+    normalize_observations(_typed(raw, OBSERVATION_COLUMNS)).write.mode("overwrite").parquet(out_path)
     return out_path

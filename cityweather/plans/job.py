@@ -12,11 +12,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityweather.functions.stats import exact_mean, lower_median
 from cityweather.operators.observations import typed_readings
 from cityweather.operators.places import classify_places, urban_places
 from cityweather.operators.spatial import match_places
-from cityweather.plans.exports import CITY_SCHEMA, NATIONAL_SCHEMA
+from cityweather.plans.exports import CITY_SCHEMA, NATIONAL_SCHEMA, leveled_stats
 from cityweather.session import new_run_dir
 from cityweather.sources.tables import read_observations, read_places
 
@@ -35,24 +34,11 @@ def run_daily_stats(
         "place_id", "city", "report_id", "climate_id", "date", "mean_temperature"
     )
     pairs.createOrReplaceTempView(view_name)
-    dated = pairs.where(F.col("date").isNotNull())
-    both = (
-        dated.rollup("date", "city")
-        .agg(
-            lower_median("mean_temperature").alias("median"),
-            exact_mean("mean_temperature").alias("mean"),
-            F.grouping("city").alias("_national"),
-            F.grouping("date").alias("_all"),
-        )
-        .where(F.col("_all") == 0)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    both = leveled_stats(pairs).persist(StorageLevel.MEMORY_AND_DISK)
     nat_path, city_path = f"{out_dir}/national", f"{out_dir}/city"
     try:
-        both.where(F.col("_national") == 1).select("median", "mean", "date").write.mode("overwrite").parquet(nat_path)
-        both.where((F.col("_national") == 0) & F.col("city").isNotNull()).select(
-            "median", "mean", "date", "city"
-        ).write.mode("overwrite").parquet(city_path)
+        both.where("level = 'national'").select("median", "mean", "date").write.mode("overwrite").parquet(nat_path)
+        both.where("level = 'city'").select("median", "mean", "date", "city").write.mode("overwrite").parquet(city_path)
     finally:
         both.unpersist()
     return nat_path, city_path

@@ -16,8 +16,9 @@ from cityweather.plans.exports import (
     read_city_stats,
     store_city_stats,
 )
+from cityweather.plans.ingest import read_observations_csv, read_places_csv
 from cityweather.plans.inputs import urban_pairs
-from cityweather.plans.job import MATCHES_VIEW, read_job_output, run_daily_stats
+from cityweather.plans.job import MATCHES_VIEW, build_star_schema, read_job_output, run_daily_stats
 from cityweather.sources.csv_ingest import read_csv_by_header
 from cityweather.plans.daily import city_stats, national_stats
 from cityweather.sources.tables import read_observations, read_places
@@ -97,6 +98,30 @@ def test_job_writes_both_tables_and_view(spark, scratch):
     assert spark.sql(f"SELECT count(*) FROM {MATCHES_VIEW}").first()[0] == urban_pairs(spark, base).count()
 
 
+def test_from_csv_files_to_both_statistics_tables(spark, scratch):
+    # made-up files with their own column names, without ids
+    write(f"{scratch}/towns.csv", "city_ascii,lat,lng,population,population_proper\nAlder,50.0,-100.0,90000,80000\n")
+    write(f"{scratch}/feed.csv", "x,y,LOCAL_DATE,MEAN_TEMPERATURE\n-100.0,50.0,2021-01-05 00:00:00,1.5\n-100.1,50.1,2021-01-05,2.5\n-90.0,50.0,2021-01-05,9.0\n")
+    places = read_places_csv(spark, f"{scratch}/towns.csv", {"city": "city_ascii"})
+    names = {"lng": "x", "lat": "y", "local_date": "LOCAL_DATE", "mean_temperature": "MEAN_TEMPERATURE"}
+    feed = read_observations_csv(spark, f"{scratch}/feed.csv", names)
+    rows = read_job_output(spark, *run_daily_stats(places, feed, f"{scratch}/out")).collect()
+    assert sorted((r["level"], r["city"], str(r["date"]), r["median"], r["mean"]) for r in rows) == [
+        ("city", "Alder", "2021-01-05", 1.5, 2.0),
+        ("national", None, "2021-01-05", 1.5, 2.0),
+    ]
+
+
+def test_star_schema_tables_hold_the_whole_feed(spark, scratch):
+    places, feed = read_places(spark, data_dir("odd")), read_observations(spark, data_dir("odd"))
+    build_star_schema(places, feed, scratch)
+    assert spark.table("fact_reading").count() == feed.count()
+    assert spark.table("dim_place").count() == places.count()
+    assert spark.table("dim_station").agg(F.sum("reports")).first()[0] == feed.count()
+    days = spark.table("fact_reading").where("date is not null").select("date").distinct()
+    assert spark.table("dim_date").count() == days.count() == spark.table("dim_date").join(days, "date").count()
+
+
 def test_feed_quarantine_splits_every_row(spark, scratch):
     from cityweather.plans.feed import split_quarantine
 
