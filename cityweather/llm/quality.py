@@ -143,9 +143,14 @@ def pattern_posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 1
 
 
 def fit_scorer(rows: np.ndarray, good: np.ndarray, steps: int = 200) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels: gradient descent with momentum on standardised features."""
-    middle, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-4
-    rows = (rows - middle) / spread
+    """Logistic regression on soft labels: gradient descent with momentum on standardised features.
+
+    ``rows`` is standardised in place, so the driver holds it once.
+    """
+    middle = rows.mean(axis=0)
+    rows -= middle
+    spread = np.sqrt(np.einsum("ij,ij->j", rows, rows) / len(rows)) + 1e-4
+    rows /= spread
     weights, speed, bias, push = np.zeros(rows.shape[1], dtype=np.float32), 0.0, 0.0, 0.0
     rate = 1.0 / rows.shape[1] ** 0.5
     for _ in range(steps):
@@ -200,7 +205,9 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", threshold: float =
     # equal texts are drawn together: the limit after the draw keeps a hot text from filling the driver
     sample = texts.mapInArrow(read, "row binary, good double").limit(2 * FIT_ROWS).toArrow()
     if sample.num_rows:
-        rows = np.stack([np.frombuffer(r.as_buffer(), dtype=np.float16) for r in sample["row"]]).astype(np.float32)
+        rows = np.empty((sample.num_rows, FEATURES + 5), dtype=np.float32)
+        for i, row in enumerate(sample["row"]):
+            rows[i] = np.frombuffer(row.as_buffer(), dtype=np.float16)
         weights, bias = fit_scorer(rows, sample["good"].to_numpy())
     else:
         weights, bias = np.zeros(FEATURES + 5), 0.0
