@@ -48,7 +48,7 @@ def ngrams(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarra
     starts = np.cumsum(counts) - counts
     factor = np.uint64(0x9E3779B97F4A7C15)
     grams = np.zeros(len(hashes), dtype=np.uint64)
-    for step in range(words):
+    for step in range(min(words, len(hashes))):
         grams[: len(hashes) - step] = grams[: len(hashes) - step] * factor + hashes[step:]
     left = counts[docs] - (np.arange(len(hashes)) - starts[docs])
     whole = left >= words

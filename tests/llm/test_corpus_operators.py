@@ -107,6 +107,15 @@ def test_joined_texts_equal_brute_force(docs):
     assert out.component_id.tolist() == label
 
 
+def test_a_short_text_alone_is_one_ngram(spark):
+    docs = spark.createDataFrame([(7, "hello world")], "doc_id bigint, text string").coalesce(1)
+    row = jaccard_join.link_texts(docs).first()
+    assert (row.doc_id, row.n_shingles, row.component_id) == (7, 1, 7)
+    for text in (b"one", b"one two three", b"one two three four"):
+        owner, grams = jaccard_join.ngrams(np.frombuffer(text, np.uint8), np.array([0, len(text)]), words=5)
+        assert owner.tolist() == [0] and len(grams) == 1
+
+
 def test_bitmaps_never_overstate_the_difference():
     rng = np.random.default_rng(2)
     for size in (1, 10, 300, 3000):
