@@ -7,7 +7,8 @@ abandons the candidates that cannot be expected to reach the query's present k-t
 Survivors are scored in double precision on the original vectors.
 
 Centres and the number of probed lists are fitted on at most ``FIT_ROWS`` rows: the
-smallest number that holds ``recall`` of the true neighbours there. Every row is indexed.
+smallest number that holds ``recall`` of the true neighbours there. Every row is indexed, and
+results come from the probed lists only. A query whose lists hold too few rows probes more of them.
 
 Null, zero and non-finite vectors take no part. A query never returns itself;
 ties go to the smaller id. With fewer than k candidates found, all are returned.
@@ -56,28 +57,33 @@ def assign(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def probes_needed(rows: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
     """Lists to probe so that the share ``recall`` of the fitted rows' true neighbours lies in them."""
-    queries = rows[:: max(1, len(rows) // 500)]
-    k = min(k + 1, len(rows))
-    near = np.argpartition(-(queries @ rows.T), k - 1, axis=1)[:, :k]
+    own = np.arange(0, len(rows), max(1, len(rows) // 500))
+    queries, k = rows[own], min(k, len(rows) - 1)
+    if not k:
+        return 1
+    scores = queries @ rows.T
+    scores[np.arange(len(own)), own] = -np.inf
+    near = np.argpartition(-scores, k - 1, axis=1)[:, :k]
     order = np.argsort(np.argsort(-(queries @ centres.T), axis=1), axis=1)
     ranks = np.take_along_axis(order, assign(rows, centres)[near], axis=1)
     return int(np.quantile(ranks, recall, method="higher")) + 1
 
 
-def known_best(ids: np.ndarray, queries: np.ndarray, known_ids: np.ndarray, known: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of each query's k best fitted rows; the query itself scores minus infinity."""
-    k, places, scores = min(k, len(known)), [], []
-    for begin in range(0, len(queries), 256):
-        part = queries[begin : begin + 256]
-        rough = part @ known.T
-        own = ids[begin : begin + 256][:, None] == known_ids
-        rough[own] = -np.inf
-        top = np.argpartition(-rough, k - 1, axis=1)[:, :k]
-        exact = np.einsum("ij,ikj->ik", part, known[top])
-        exact[np.take_along_axis(own, top, axis=1)] = -np.inf
-        places.append(top)
-        scores.append(exact)
-    return np.concatenate(places), np.concatenate(scores)
+def choose_lists(queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> np.ndarray:
+    """Whether each query probes each list: the ``probes`` best ones, and more until they hold k rows besides itself."""
+    order = np.argsort(-(queries @ centres.T), axis=1, kind="stable")
+    enough = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
+    chosen = np.zeros(order.shape, dtype=bool)
+    np.put_along_axis(chosen, order, np.arange(len(centres)) < np.maximum(probes, enough)[:, None], axis=1)
+    return chosen
+
+
+def safe_floors(ids: np.ndarray, queries: np.ndarray, chosen: np.ndarray, known_ids: np.ndarray, known: np.ndarray, known_lists: np.ndarray, k: int) -> np.ndarray:
+    """A score that 2 k fitted rows in each query's own lists reach, so that k are left if some are abandoned."""
+    if len(known) < 2 * k:
+        return np.full(len(queries), -np.inf)
+    scores = np.where(chosen[:, known_lists] & (ids[:, None] != known_ids), queries @ known.T, -np.inf)
+    return np.partition(scores, -2 * k, axis=1)[:, -2 * k]
 
 
 def scan(queries: np.ndarray, rows: np.ndarray, floor: np.ndarray, turn: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,10 +91,10 @@ def scan(queries: np.ndarray, rows: np.ndarray, floor: np.ndarray, turn: np.ndar
     q, x = queries @ turn, rows @ turn
     width = q.shape[1]
     sizes = np.linalg.norm(q, axis=1), np.linalg.norm(x, axis=1)
-    # the k-th best of the first rows is a floor for the k-th best of all
-    start = q @ x[: max(4 * k, 64)].T
-    if start.shape[1] >= k:
-        floor = np.maximum(floor, np.partition(start, -k, axis=1)[:, -k])
+    # the 2 k-th best of the first rows is a floor for the k-th best of all, even if some are abandoned
+    start = q @ x[: max(8 * k, 128)].T
+    if start.shape[1] >= 2 * k:
+        floor = np.maximum(floor, np.partition(start, -2 * k, axis=1)[:, -2 * k])
     left, right = np.divmod(np.arange(len(q) * len(x)), max(1, len(x)))
     partial = np.zeros(len(left))
     for begin in range(0, width, COLUMNS):
@@ -118,7 +124,7 @@ def search(rows: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
     sample = sample if sample.num_rows else rows.limit(100).toArrow()
     known, known_ids = matrix(sample["vector"]), sample["id"].to_numpy()
     centres = fit_centres(known, min(MAX_LISTS, max(1, total // LIST_ROWS)))
-    probes = probes_needed(known, centres, k, recall)
+    probes, known_lists = probes_needed(known, centres, k, recall), assign(known, centres)
     turn = np.linalg.qr(np.random.default_rng(5).normal(size=(known.shape[1], known.shape[1])))[0]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,28 +133,24 @@ def search(rows: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
                 lists = assign(matrix(batch.column("vector")), centres).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(lists), batch.column("id"), batch.column("vector")], names=["list", "id", "vector"])
 
+    schema = "list int, id bigint, vector array<double>"
+    dealt = stored(rows.mapInArrow(deal, schema), "vector-lists")
+    # one row per list, at most MAX_LISTS
+    held = dealt.groupBy("list").count().toArrow()
+    sizes = np.zeros(len(centres), dtype=np.int64)
+    sizes[held["list"].to_numpy()] = held["count"].to_numpy()
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                vectors = matrix(batch.column("vector"))
-                order = np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :probes].astype(np.int32)
-                best_known = known_best(batch.column("id").to_numpy(), vectors, known_ids, known, k)[1]
-                floors = best_known.min(axis=1) if best_known.shape[1] == k else np.full(len(vectors), -np.inf)
-                row = pa.array(np.repeat(np.arange(len(order)), order.shape[1]))
-                columns = [pa.array(order.ravel()), batch.column("id").take(row), batch.column("vector").take(row), pa.array(floors).take(row)]
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 256):
+                batch = whole.slice(begin, 256)
+                ids, vectors = batch.column("id").to_numpy(), matrix(batch.column("vector"))
+                chosen = choose_lists(vectors, centres, sizes, probes, k)
+                floors = safe_floors(ids, vectors, chosen, known_ids, known, known_lists, k)
+                row, lists = np.nonzero(chosen)
+                columns = [pa.array(lists.astype(np.int32)), batch.column("id").take(pa.array(row)), batch.column("vector").take(pa.array(row)), pa.array(floors[row])]
                 yield pa.RecordBatch.from_arrays(columns, names=["list", "id", "vector", "floor"])
 
-    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                ids = batch.column("id").to_numpy()
-                places, scores = known_best(ids, matrix(batch.column("vector")), known_ids, known, k)
-                real = np.isfinite(scores)
-                columns = [np.repeat(ids, places.shape[1]).reshape(places.shape)[real], known_ids[places][real], scores[real]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
-
-    schema = "list int, id bigint, vector array<double>"
-    dealt = stored(rows.mapInArrow(deal, schema), "vector-lists")
     asked = stored(queries.mapInArrow(probe, schema + ", floor double"), "vector-probes")
 
     # lists and their queries are cut into blocks; each block of rows meets each block of queries
@@ -188,8 +190,6 @@ def search(rows: DataFrame, queries: DataFrame, id_column: str, vector: str, k:
         return pa.table({"query_id": parts[0], "id": parts[1], "score": parts[2]})
 
     found = tiles.groupBy("list", "row_blocks", "query_blocks").applyInArrow(best, "query_id bigint, id bigint, score double")
-    # the fitted rows that set the floors are results too, whatever list they lie in
-    found = found.unionByName(queries.mapInArrow(fitted, "query_id bigint, id bigint, score double"))
     found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")

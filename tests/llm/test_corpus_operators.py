@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -188,6 +189,23 @@ def test_nearest_vectors_equal_brute_force(vectors):
         assert out[out.query_id == query].sort_values("rank").vec_id.tolist() == [i for _, i in wanted]
 
 
+def test_neighbours_come_from_the_probed_lists(spark):
+    rows = np.random.default_rng(8).normal(size=(vector_search.FIT_ROWS + 5000, 16))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows)}))
+    scores = rows[::250] @ rows.T
+    scores[np.arange(len(scores)), np.arange(0, len(rows), 250)] = -np.inf
+    best = {(250 * i, j) for i, top in enumerate(np.argsort(-scores, axis=1)[:, :20]) for j in top.tolist()}
+
+    def found(recall: float) -> float:
+        out = vector_search.search(table, table.where("vec_id % 250 = 0"), "vec_id", "embedding", 20, recall).toPandas()
+        assert len(out) == len(best)
+        return len(best & set(zip(out.query_id, out.vec_id, strict=True))) / len(best)
+
+    assert found(0.97) > 0.95
+    # a single list is not enough here, and nothing else may fill the gap
+    assert found(0.0) < 0.7
+
+
 def test_early_abandoning_keeps_the_best():
     rng = np.random.default_rng(6)
     rows, queries = rng.normal(size=(3000, 64)), rng.normal(size=(40, 64))
