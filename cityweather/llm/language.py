@@ -9,8 +9,12 @@ For each record the posterior over languages combines, by Bayes' rule:
 - a prior of its host, smoothed towards its address suffix and that towards
   the whole corpus. The record's own text is left out of its prior.
 
+Languages outside the list form one more class. A text belongs there if its byte pairs are
+less likely in its best language than ``FOREIGN`` of the way from that language's own texts to
+those of the nearest other one. Declarations of unlisted languages speak for that class.
+
 A null or blank text has no text evidence, and missing declarations, hosts or
-suffixes say nothing. The language is null when nothing speaks for one. Repeated rows get
+suffixes say nothing. The language is null when nothing speaks for one, or when it is unlisted. Repeated rows get
 equal results. An empty table gives an empty result.
 """
 
@@ -31,6 +35,10 @@ FEATURES = 1 << 12
 EVIDENCE_PAIRS = 200
 #: records that a host's suffix, or a suffix's corpus, counts for in its prior
 PRIOR_RECORDS = 5.0
+#: nearer the other languages than halfway, as capitals and noise make a language's own texts less likely too
+FOREIGN = 2 / 3
+#: least prior of the unlisted languages together
+OTHER_PRIOR = 0.01
 #: posterior from which a language counts as identified
 SURE = 0.5
 
@@ -87,14 +95,27 @@ def text_profiles(records: DataFrame, languages: list[str]) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
+def least_likelihoods(profiles: np.ndarray) -> np.ndarray:
+    """Mean log probability of a byte pair below which a text is foreign to each language, at its best."""
+    shares = np.exp(profiles)
+    # texts of each language (columns) in each profile (rows); even shares stand for texts like none of them
+    across = profiles @ shares.T
+    own = np.diag(across).copy()
+    np.fill_diagonal(across, -np.inf)
+    nearest = np.maximum(across.max(axis=1), -np.log(FEATURES))
+    # a language without texts to learn from recognises none
+    return np.where(np.ptp(profiles, axis=1) > 0, own + FOREIGN * (np.minimum(nearest, own) - own), 0.0)
+
+
 def identify_language(records: DataFrame, id_column: str, languages: list[str]) -> DataFrame:
     """Language of each record (id_column, text, declared, host, suffix) among ``languages``.
 
     Output: id_column, declared, host, language (null if unsure), confidence, and
-    posterior, an array in the order of ``languages``.
+    posterior, an array in the order of ``languages``; what it lacks to 1 is for unlisted ones.
     """
     records = records.select(id_column, *[F.col(c).cast("string") for c in ("text", "declared", "host", "suffix")])
     profiles = text_profiles(records, languages)
+    least = least_likelihoods(profiles)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,6 +125,7 @@ def identify_language(records: DataFrame, id_column: str, languages: list[str])
                 found = np.bincount(docs, minlength=size)
                 scale = np.minimum(1.0, EVIDENCE_PAIRS / np.maximum(1, found))
                 logs = np.stack([np.bincount(docs, weights=p[codes], minlength=size) * scale for p in profiles], axis=1)
+                logs = np.column_stack([logs, least[logs.argmax(axis=1)] * found * scale])
                 logs -= logs.max(axis=1, keepdims=True)
                 others = [batch.column(i).slice(first, size) for i in (0, 2, 3, 4)]
                 yield pa.RecordBatch.from_arrays(
@@ -115,7 +137,8 @@ def identify_language(records: DataFrame, id_column: str, languages: list[str])
     schema = f"`{id_column}` {kind}, declared string, host string, suffix string, logs array<double>, pairs bigint"
     scored = stored(records.mapInArrow(score, schema), "language-evidence")
 
-    each = range(len(languages))
+    # the last class is for unlisted languages
+    each = range(len(languages) + 1)
 
     def shares(values: Column) -> Column:
         return F.transform(values, lambda x: x / F.aggregate(values, F.lit(0.0), lambda a, b: a + b))
@@ -127,12 +150,13 @@ def identify_language(records: DataFrame, id_column: str, languages: list[str])
     sums = [F.sum(F.col("own")[i]).alias(f"n{i}") for i in each]
 
     # reliability of declarations: texts of language i that declare each language, one row per declared language
-    said = scored.where(F.col("declared").isin(languages)).groupBy("declared").agg(*sums).collect()
-    table = np.full((len(languages), len(languages)), 0.5)
+    listed = F.when(F.col("declared").isin(languages), F.col("declared"))
+    said = scored.where("declared is not null").groupBy(listed.alias("listed")).agg(*sums).collect()
+    table = np.full((len(each), len(each)), 0.5)
     for row in said:
-        table[languages.index(row["declared"])] += [row[f"n{i}"] for i in each]
+        table[languages.index(row["listed"]) if row["listed"] else -1] += [row[f"n{i}"] for i in each]
     agrees = np.log(table / table.sum(axis=0, keepdims=True))
-    declaration = F.lit(None).cast("array<double>")
+    declaration = F.when(F.col("declared").isNotNull(), F.array(*[F.lit(float(x)) for x in agrees[-1]]))
     for i, language in enumerate(languages):
         declaration = F.when(F.col("declared") == language, F.array(*[F.lit(float(x)) for x in agrees[i]])).otherwise(declaration)
 
@@ -151,9 +175,10 @@ def identify_language(records: DataFrame, id_column: str, languages: list[str])
     fused = scored.join(by_suffix, "suffix", "left").join(by_host, "host", "left")
     fused = fused.withColumn("_prior", F.array(*smoothed(F.col("suffix_n"), [F.lit(float(p)) for p in corpus])))
     fused = fused.withColumn("_prior", F.array(*smoothed(F.col("host_n"), [F.col("_prior")[i] for i in each])))
+    fused = fused.withColumn("_prior", F.array(*[F.col("_prior")[i] for i in each[:-1]], F.greatest(F.col("_prior")[each[-1]], F.lit(OTHER_PRIOR))))
     log_odds = F.array(*[F.col("logs")[i] + F.log(F.col("_prior")[i]) + F.coalesce(F.col("_said")[i], F.lit(0.0)) for i in each])
     fused = fused.withColumn("_said", declaration).withColumn("_odds", log_odds)
-    fused = fused.withColumn("posterior", shares(F.transform("_odds", lambda x: F.exp(x - F.array_max("_odds")))))
+    fused = fused.withColumn("posterior", F.slice(shares(F.transform("_odds", lambda x: F.exp(x - F.array_max("_odds")))), 1, len(languages)))
     best = F.array_max("posterior")
     any_evidence = (F.col("pairs") > 0) | F.col("_said").isNotNull()
     named = F.element_at(F.array(*[F.lit(x) for x in languages]), F.array_position("posterior", best).cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cityweather.llm import jaccard_join, katz, language, mixing, near_vectors, packing, quality, sharding, token_files, vector_search
-from cityweather.llm.queries import bpe_path
+from cityweather.llm.queries import bpe_path, document_records
 from cityweather.session import new_run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -247,6 +247,24 @@ def test_page_language_uses_all_evidence(spark, data_root):
     assert (real.language == real.declared).mean() > 0.97
 
 
+def test_unlisted_languages_are_not_identified(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang", "source")
+    # made up for the test: weather reports in languages outside the list, and a declaration without a text
+    foreign = [
+        "Il tempo di domani sarà sereno su tutte le regioni del nord, mentre al sud sono previste piogge deboli e venti moderati dalla sera",
+        "Het weer van morgen wordt zonnig in het noorden, terwijl er in het zuiden enkele buien worden verwacht en de wind zal toenemen",
+        "Jutro na północy kraju będzie słonecznie, a na południu spodziewane są przelotne opady deszczu i umiarkowany wiatr",
+        "Завтра на севере страны будет солнечно, а на юге ожидаются небольшие дожди и умеренный ветер",
+        "明天北方地区天气晴朗，南方有小雨，傍晚风力逐渐增强。气温保持稳定，只有高山地区会下雪。",
+    ]
+    odd = [*[(-1 - i, text, None, None) for i, text in enumerate(foreign)], (-10, "", "it", None)]
+    records = document_records(docs.union(spark.createDataFrame(odd, docs.schema)))
+    out = language.identify_language(records, "doc_id", ["en", "de", "fr", "es"]).toPandas().set_index("doc_id")
+    assert out.language[[-1, -2, -3, -4, -5, -10]].isna().all()
+    real = out[out.index >= 0]
+    assert (real.language == real.declared).mean() > 0.99
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string")
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
