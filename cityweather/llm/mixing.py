@@ -102,15 +102,14 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4)
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str) -> DataFrame:
     """Posterior and rate of every document.
 
-    ``labelled`` names the domain of some keys. Output: ``key``, tokens (pieces between
-    spaces), domains, posterior and rate.
+    ``labelled`` names the domain of some keys. Output: ``key``, tokens (words between
+    ASCII white space), domains, posterior and rate.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
     # letters are counted once, for the fit and the posteriors
     measured = docs.select(
         key,
-        F.when(F.length(text) > 0, spaces + 1).otherwise(0).cast("bigint").alias("tokens"),
+        F.regexp_count(text, F.lit(r"[^ \t-\r]+")).cast("bigint").alias("tokens"),
         F.length(text).alias("_chars"),
         letter_shares(text).alias("_shares"),
     )

@@ -228,6 +228,14 @@ def test_rates_meet_the_targets(spark):
     assert 500 < mixed.count() < 700 and mixed.columns == docs.columns
 
 
+def test_tokens_are_words_between_any_white_space(spark):
+    texts = ["one two", "one\ntwo\tthree\r\nfour", "  one   two ", " \n", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    known = docs.select("doc_id", F.lit("en").alias("domain"))
+    out = mixing.document_rates(docs, known, {"en": 1.0}, key="doc_id").toPandas().sort_values("doc_id")
+    assert out.tokens.tolist() == [2, 4, 2, 0, 0, 0]
+
+
 def test_quality_agrees_with_reviews(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     scores = quality.score_quality(spark.read.parquet(f"{tables}/documents.parquet"))
