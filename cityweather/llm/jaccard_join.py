@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityweather.llm.storage import broadcast_if_small, stored
-from cityweather.llm.text import lower_words, mix, text_chunks
+from cityweather.llm.text import lean, lower_words, mix, text_chunks
 from cityweather.llm.vectors import self_tiles
 from cityweather.operators.components import bipartite_components
 
@@ -128,7 +128,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                     names=["id", "n", "sum1", "sum2", "keys", "bitmap"],
                 )
 
-    return docs.mapInArrow(build, "id bigint, n bigint, sum1 bigint, sum2 bigint, keys array<bigint>, bitmap binary")
+    return docs.mapInArrow(lean(build), "id bigint, n bigint, sum1 bigint, sum2 bigint, keys array<bigint>, bitmap binary")
 
 
 def _bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -148,7 +148,7 @@ def _bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b", *rest]).filter(pa.array(100 * most >= percent * (total - most)))
 
     kinds = ", ".join(f"{c} bigint" for c in ["a", "b", *rest])
-    return sides.select("a", "b", *rest, "n_a", "n_b", "bits_a", "bits_b").mapInArrow(test, kinds)
+    return sides.select("a", "b", *rest, "n_a", "n_b", "bits_a", "bits_b").mapInArrow(lean(test), kinds)
 
 
 def compatible_pairs(n: np.ndarray, bitmaps: list[bytes], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -224,7 +224,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                 keep = pa.array(100 * both >= percent * union)
                 yield pa.RecordBatch.from_arrays([batch.column(i).slice(first, size).filter(keep) for i in (0, 1)], names=["a", "b"])
 
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(intersect, "a bigint, b bigint")
+    return sides.select("a", "b", "text_a", "text_b").mapInArrow(lean(intersect), "a bigint, b bigint")
 
 
 def link_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

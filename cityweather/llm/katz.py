@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityweather.llm.storage import stored
-from cityweather.llm.text import lower_words, mix, text_chunks
+from cityweather.llm.text import lean, lower_words, mix, text_chunks
 
 ID_BITS = 20
 #: words with an id of their own; id 0 is the class of all others
@@ -95,7 +95,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         if held:
             yield merged()
 
-    return texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(lean(count), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def vocabulary(words: DataFrame, most: int = VOCABULARY) -> tuple[Words, int, int]:
@@ -153,7 +153,7 @@ def _pairs(docs: DataFrame, words: Words, buckets: int) -> DataFrame:
                 kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "chunk", "docs", "low", "high"])
 
-    return docs.select("key", "text", "held_out").mapInArrow(pack, "bucket int, chunk binary, docs binary, low binary, high binary")
+    return docs.select("key", "text", "held_out").mapInArrow(lean(pack), "bucket int, chunk binary, docs binary, low binary, high binary")
 
 
 def _look_up(pairs: DataFrame, words: Words) -> DataFrame:
@@ -222,7 +222,7 @@ def _look_up(pairs: DataFrame, words: Words) -> DataFrame:
             yield from bucket_rows(rows)
 
     schema = "chunk binary, docs binary, sums binary, backed binary, context bigint, seen array<double>"
-    return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(look_up, schema)
+    return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lean(look_up), schema)
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -276,7 +276,7 @@ def score_texts(docs: DataFrame, held_out: Column, most_words: int = VOCABULARY)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     facts = docs.select("doc_id", "text", "held_out", "key").mapInArrow(
-        measure, f"doc_id {kind}, held_out boolean, key bigint, n_tokens bigint, n_known bigint, base_score double, others array<bigint>"
+        lean(measure), f"doc_id {kind}, held_out boolean, key bigint, n_tokens bigint, n_known bigint, base_score double, others array<bigint>"
     )
     facts = stored(facts, "text-facts")
     # words outside the vocabulary get their exact counts by a join
@@ -327,7 +327,7 @@ def score_texts(docs: DataFrame, held_out: Column, most_words: int = VOCABULARY)
 
     chunks = found.where("chunk is not null").select("chunk", "docs", "sums", "backed")
     ordered = chunks.repartition("chunk").sortWithinPartitions("chunk", F.col("docs").isNull())
-    scores = ordered.mapInArrow(add_up, "key bigint, pairs_score double").groupBy("key").agg(F.first("pairs_score").alias("pairs_score"))
+    scores = ordered.mapInArrow(lean(add_up), "key bigint, pairs_score double").groupBy("key").agg(F.first("pairs_score").alias("pairs_score"))
     others = F.coalesce("rare_logs", F.lit(0.0))
     return facts.drop("others").join(rare, "key", "left").join(scores, "key").select(
         "doc_id",

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityweather.llm.storage import stored
-from cityweather.llm.text import LOWER, text_chunks
+from cityweather.llm.text import LOWER, lean, text_chunks
 
 FEATURES = 1 << 12
 #: byte pairs a text's evidence counts for at most, as neighbours depend on each other
@@ -86,7 +86,7 @@ def text_profiles(records: DataFrame, languages: list[str]) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["slot", "n"])
 
     labelled = records.select("text", "declared").where(F.col("declared").isin(languages))
-    slots = labelled.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    slots = labelled.mapInArrow(lean(count), "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
     # one number per language and feature, whatever the input
     table = slots.toArrow()
     counts = np.full(len(languages) * FEATURES, 0.5)
@@ -135,7 +135,7 @@ def identify_language(records: DataFrame, id_column: str, languages: list[str])
 
     kind = records.schema[id_column].dataType.simpleString()
     schema = f"`{id_column}` {kind}, declared string, host string, suffix string, logs array<double>, pairs bigint"
-    scored = stored(records.mapInArrow(score, schema), "language-evidence")
+    scored = stored(records.mapInArrow(lean(score), schema), "language-evidence")
 
     # the last class is for unlisted languages
     each = range(len(languages) + 1)

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityweather.llm.storage import stored, with_run_offsets
-from cityweather.llm.text import text_chunks
-from cityweather.llm.tokens import encoder, id_dtype
+from cityweather.llm.text import lean, text_chunks
+from cityweather.llm.tokens import ENCODE_BYTES, encoder, id_dtype
 
 
 def ragged(values: np.ndarray, stops: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -32,18 +32,22 @@ def ragged(values: np.ndarray, stops: np.ndarray, kind: pa.DataType) -> pa.Array
     return column.cast(kind)
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def tokenize(
+    docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text", plain: bool = False
+) -> DataFrame:
     """Token ids of every whole text, each followed by ``end_id``.
 
+    With ``plain``, special tokens written out in a text are encoded as ordinary text.
+
     Output: id_column, ids (binary, little-endian, 2 bytes an id for vocabularies
     up to 65,536 and else 4), doc_tokens, run (the task) and position, the
     number of tokens before the document in its run.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, position, units = TaskContext.get().partitionId(), 0, encoder(tokenizer)
+        run, position, units = TaskContext.get().partitionId(), 0, encoder(tokenizer, plain)
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1)):
+            for first, data, offsets in text_chunks(batch.column(1), ENCODE_BYTES):
                 ids, counts = units.encode(data, offsets)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 stops = np.cumsum(counts + 1)
@@ -61,7 +65,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, F.col(text_column).cast("string")).mapInArrow(
-        encode, f"`{id_column}` {kind}, ids binary, doc_tokens bigint, run bigint, position bigint"
+        lean(encode), f"`{id_column}` {kind}, ids binary, doc_tokens bigint, run bigint, position bigint"
     )
 
 
@@ -114,7 +118,7 @@ def cut_pieces(placed: DataFrame, length: int, vocab_size: int, id_column: str =
 
     kind = placed.schema[id_column].dataType.simpleString()
     schema = f"`{id_column}` {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
-    return placed.select(id_column, "ids", "doc_tokens", "position").mapInArrow(cut, schema + (", ids binary" if with_ids else ""))
+    return placed.select(id_column, "ids", "doc_tokens", "position").mapInArrow(lean(cut), schema + (", ids binary" if with_ids else ""))
 
 
 def pack_sequences(placed: DataFrame, length: int, vocab_size: int, pad_id: int) -> DataFrame:
@@ -147,7 +151,7 @@ def pack_sequences(placed: DataFrame, length: int, vocab_size: int, pad_id: int)
             )
 
     width = length * dtype.itemsize
-    cut = stored(placed.select("ids", "doc_tokens", "position").mapInArrow(window, "sequence_id bigint, offset bigint, ids binary"), "windows")
+    cut = stored(placed.select("ids", "doc_tokens", "position").mapInArrow(lean(window), "sequence_id bigint, offset bigint, ids binary"), "windows")
     whole = F.octet_length("ids") == width
     parts = cut.where(~whole).groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
     joined = parts.select("sequence_id", F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityweather.llm.storage import schema_with
-from cityweather.llm.text import IS_SPACE, LOWER, mix, span_hashes, text_chunks, word_spans
+from cityweather.llm.text import IS_SPACE, LOWER, lean, mix, span_hashes, text_chunks, word_spans
 
 #: documents, chosen by a hash of their text, whose features fit the linear scorer
 FIT_ROWS = 3000
@@ -173,7 +173,7 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", threshold: float =
                 facts = Measures(data, offsets)
                 yield pa.RecordBatch.from_arrays([pa.array(facts.votes() @ powers)], names=["pattern"])
 
-    votes = texts.mapInArrow(vote, "pattern bigint")
+    votes = texts.mapInArrow(lean(vote), "pattern bigint")
     # at most 3 ** LABELLERS patterns
     counted = votes.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).orderBy("pattern").collect()
     if not counted:
@@ -203,7 +203,7 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", threshold: float =
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(label)], names=["row", "good"])
 
     # equal texts are drawn together: the limit after the draw keeps a hot text from filling the driver
-    sample = texts.mapInArrow(read, "row binary, good double").limit(2 * FIT_ROWS).toArrow()
+    sample = texts.mapInArrow(lean(read), "row binary, good double").limit(2 * FIT_ROWS).toArrow()
     if sample.num_rows:
         rows = np.empty((sample.num_rows, FEATURES + 5), dtype=np.float32)
         for i, row in enumerate(sample["row"]):
@@ -224,4 +224,4 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", threshold: float =
                     names=[id_column, "weak_label", "score", "keep"],
                 )
 
-    return texts.mapInArrow(score, schema_with(texts.schema[id_column], "weak_label double, score double, keep boolean"))
+    return texts.mapInArrow(lean(score), schema_with(texts.schema[id_column], "weak_label double, score double, keep boolean"))

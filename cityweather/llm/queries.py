@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityweather.llm import jaccard_join, katz, language, mixing, near_vectors, packing, quality, sharding, token_files, vector_search
+from cityweather.llm import (
+    centroids,
+    decontamination,
+    jaccard_join,
+    katz,
+    language,
+    mixing,
+    near_vectors,
+    packing,
+    quality,
+    sharding,
+    token_files,
+    vector_search,
+)
 from cityweather.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -100,3 +113,23 @@ def text_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log probability of every document; about a seventh of the ids is held out of the training."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
     return katz.score_texts(spark.read.parquet(f"{tables}/documents.parquet"), fold == 2)
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document stands in benchmark items, in passages of ten words or more, and in which items."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    items = spark.read.parquet(f"{tables}/benchmark.parquet")
+    return decontamination.mark_overlaps(docs, items, window=10, with_text=False).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding of 64 components after three rounds of k-means with 16 centroids."""
+    rows = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return centroids.cluster_vectors(rows, "vec_id", "embedding", dimensions=64, clusters=16, rounds=3, scale=64, seed=1)

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityweather.llm.storage import stored, with_run_offsets
-from cityweather.llm.text import text_chunks
-from cityweather.llm.tokens import encoder
+from cityweather.llm.text import lean, text_chunks
+from cityweather.llm.tokens import ENCODE_BYTES, encoder
 
 MAGIC = b"TOKBITS1"
 BLOCK = 1 << 13
@@ -122,18 +122,19 @@ class TokenFile:
         return unpack_bits(data, known, self.bits)[begin - low * BLOCK : end - low * BLOCK]
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> DataFrame:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, plain: bool = False) -> DataFrame:
     """Tokenise all texts into files under ``path``, in ascending order of ``doc_id``, nulls first.
 
-    Null and empty texts hold just the end id. Returns the manifest: run, file,
+    Null and empty texts hold just the end id. With ``plain``, special tokens written out in a
+    text are encoded as ordinary text. Returns the manifest: run, file,
     n_docs, n_tokens and first_token, the number of tokens in earlier files.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, units, out = TaskContext.get().partitionId(), encoder(tokenizer), None
+        run, units, out = TaskContext.get().partitionId(), encoder(tokenizer, plain), None
         name = f"{path}/{run:06d}-{uuid.uuid4().hex}.tok"
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column("text")):
+            for first, data, offsets in text_chunks(batch.column("text"), ENCODE_BYTES):
                 out = out or TokenFileWriter(name, units.vocab_size)
                 ids, counts = units.encode(data, offsets)
                 out.add(batch.column("doc_id").slice(first, len(counts)), np.insert(ids, np.cumsum(counts), end_id), counts + 1)
@@ -142,7 +143,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             yield pa.RecordBatch.from_pylist([{"run": run, "file": name, "n_docs": n_docs, "n_tokens": n_tokens, "first_token": 0}])
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    manifest = ordered.mapInArrow(write, "run bigint, file string, n_docs bigint, n_tokens bigint, first_token bigint")
+    manifest = ordered.mapInArrow(lean(write), "run bigint, file string, n_docs bigint, n_tokens bigint, first_token bigint")
     return with_run_offsets(stored(manifest, "manifest"), "run", "first_token", "n_tokens")
 
 
@@ -170,4 +171,4 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     # one file a task: the manifest itself is one small row per file
     files = manifest.select("file", "first_token").repartition(max(1, manifest.count()))
-    return files.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return files.mapInArrow(lean(read), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

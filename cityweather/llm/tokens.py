@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 from cityweather.llm.text import span_hashes
 
 #: units kept by one Python worker; a full cache is dropped and refilled
-CACHE_UNITS = 3_000_000
+CACHE_UNITS = 1_500_000
+#: text encoded at a time
+ENCODE_BYTES = 1 << 20
 
 # bytes that surely are, or surely end, a visible character: other bytes may belong to Unicode white space
 _VISIBLE = np.zeros(256, dtype=bool)
@@ -53,12 +55,16 @@ def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class UnitEncoder:
-    """Encodes chunks of documents into one flat id array."""
+    """Encodes chunks of documents into one flat id array.
 
-    def __init__(self, path: str):
+    Special tokens written out in a text, such as ``<|endoftext|>``, get their own ids as the
+    tokenizer gives them, or those of plain text if ``plain`` is set.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
         self.vocab_size = self.tokenizer.get_vocab_size()
         self.dtype = id_dtype(self.vocab_size)
         self.opens_unit = np.zeros(self.vocab_size, dtype=bool)
@@ -67,8 +73,8 @@ class UnitEncoder:
 
     def _clear(self) -> None:
         self.keys = np.zeros(0, dtype=np.uint64)
-        self.at = np.zeros(0, dtype=np.int64)
-        self.length = np.zeros(0, dtype=np.int64)
+        self.at = np.zeros(0, dtype=np.int32)
+        self.length = np.zeros(0, dtype=np.int32)
         self.pool = np.zeros(0, dtype=self.dtype)
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
@@ -129,7 +135,7 @@ class UnitEncoder:
                 missing[:] = True
             self._learn(data, starts[missing], ends[missing], distinct[inverse[missing]])
             slot, _ = self._find(distinct)
-        at, length = self.at[slot][inverse], self.length[slot][inverse]
+        at, length = self.at[slot][inverse].astype(np.int64), self.length[slot][inverse].astype(np.int64)
         stops = np.cumsum(length)
         ids = self.pool[np.arange(stops[-1]) + np.repeat(at - stops + length, length)]
         per_doc = np.bincount(np.searchsorted(offsets, starts, side="right") - 1, weights=length, minlength=len(offsets) - 1)
@@ -137,6 +143,6 @@ class UnitEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> UnitEncoder:
+def encoder(path: str, plain: bool = False) -> UnitEncoder:
     """One encoder per Python worker."""
-    return UnitEncoder(path)
+    return UnitEncoder(path, plain)
