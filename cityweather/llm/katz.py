@@ -8,13 +8,14 @@ Counts up to ``DISCOUNTED`` are discounted by Good-Turing. ``alpha`` makes each
 probabilities sum to 1. Words are lower-cased; each document ends with an
 end token, which is also the context of its first word.
 
-Word counts are exact for every word. The most frequent ones, at most ``VOCABULARY``, are
-contexts and continuations of their own. The others share a class in the pair
-counts, and a word's exact count then gives its share of the class.
+All counts are exact for every word, however many there are. The most frequent ones, at most
+``FREQUENT``, have short numbers, and their counts are known to every task. Rarer words travel as 64-bit
+hashes. Their counts come from the bucket that holds all their occurrences, or from a join.
 
 Pairs travel as packed arrays to the bucket that sums them. There every document's pairs
 are looked up in the finished counts, so the pair table is never sent back to the texts.
-Frequent contexts are spread over all buckets by the following word. Number and
+Pairs that end in a rare word go to that word's bucket, others to that of their context, but
+the most frequent contexts are spread over all buckets by the following word. Number and
 size of arrays follow the input; no step holds more than a bucket.
 
 Null and empty texts are just the end token. Without training tokens all counts are 0.
@@ -31,40 +32,57 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityweather.llm.storage import stored
+from cityweather.llm.storage import schema_with, stored
 from cityweather.llm.text import lean, lower_words, mix, text_chunks
 
-ID_BITS = 20
-#: words with an id of their own; id 0 is the class of all others
-VOCABULARY = (1 << ID_BITS) - 1
+#: words with a short number and a count that every task knows; this bounds memory, not the model
+FREQUENT = (1 << 20) - 1
+#: marks the hash of a rarer word
+RARE = np.uint64(1 << 63)
 DISCOUNTED = 5
 #: what a larger count gives up to unseen words
 GIVEN_UP = 0.5
 #: pairs that one bucket sums at a time
-BUCKET_PAIRS = 2_000_000
+BUCKET_PAIRS = 700_000
+#: text whose pairs are packed together
+PACK_BYTES = 1 << 22
 #: contexts, by frequency, that are spread over the buckets
 SPREAD = 512
 END = np.uint64(0x0123456789ABCDEF)
 
-_PARTIAL = np.dtype([("doc", "<u4"), ("logs", "<f4"), *[(f"r{r}", "<u4") for r in range(1, DISCOUNTED + 1)]])
+_PARTIAL = np.dtype([("doc", "<u4"), ("logs", "<f8"), *[(f"r{r}", "<u4") for r in range(1, DISCOUNTED + 1)]])
 
 
 @dataclass
 class Words:
-    """The vocabulary as arrays: sorted hashes with their ids, and by id the counts and log10 p(w)."""
+    """The frequent words as arrays: sorted hashes with their numbers, and by number the counts and log10 p(w)."""
 
     hashes: np.ndarray
     ids: np.ndarray
     counts: np.ndarray
     logs: np.ndarray
     end: int
+    space: float
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), dtype=np.int64)
+        """The number of each frequent word, and the marked hash of each other one."""
         distinct, inverse = np.unique(hashes, return_inverse=True)
+        if not len(self.hashes):
+            return (distinct | RARE)[inverse]
         place = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == distinct, self.ids[place], 0)[inverse]
+        return np.where(self.hashes[place] == distinct, self.ids[place].astype(np.uint64), distinct | RARE)[inverse]
+
+
+def squeeze(codes: np.ndarray) -> bytes:
+    """Word codes compressed by byte planes, of which the upper ones are mostly empty."""
+    planes = codes.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` codes that :func:`squeeze` packed."""
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * size, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
 
 def tokens_with_end(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,37 +116,35 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(lean(count), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def vocabulary(words: DataFrame, most: int = VOCABULARY) -> tuple[Words, int, int]:
-    """The frequent words with ids, the number of training tokens and of distinct words."""
+def frequent_words(words: DataFrame, most: int = FREQUENT) -> tuple[Words, int]:
+    """The frequent words and the number of training tokens."""
     # one row per distinct count: few, as N bounds the sum of the counts
     sizes = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toArrow()
     n, of = sizes["n"].to_numpy(), sizes["words"].to_numpy()
     tokens, distinct = int((n * of).sum()), int(of.sum())
     fit = np.flatnonzero(np.cumsum(of) <= most)
     least = int(n[fit[-1]]) if len(fit) else (int(n[0]) + 1 if len(n) else 1)
-    known = words.where(F.col("n") >= least).toArrow()
+    known = words.where((F.col("n") >= least) | (F.col("word") == int(END))).toArrow()
     hashes, counts = known["word"].to_numpy().astype(np.int64).view(np.uint64), known["n"].to_numpy().astype(np.int64)
     order = np.lexsort((hashes, -counts))
     ids = np.empty(len(hashes), dtype=np.int64)
     ids[order] = np.arange(1, len(hashes) + 1)
-    rest = tokens - int(counts.sum())
-    by_id = np.concatenate([[rest], counts[order]])
-    weight = by_id + 1.0
-    weight[0] = rest + (distinct - len(hashes)) + 1.0
+    by_id = np.concatenate([[0], counts[order]])
+    space = tokens + distinct + 1.0
     place = np.argsort(hashes)
     end = ids[hashes == END]
-    return Words(hashes[place], ids[place], by_id, np.log10(weight / (tokens + distinct + 1.0)), int(end[0]) if len(end) else 0), tokens, distinct
+    return Words(hashes[place], ids[place], by_id, np.log10((by_id + 1.0) / space), int(end[0]) if len(end) else 0, space), tokens
 
 
 def _pairs(docs: DataFrame, words: Words, buckets: int) -> DataFrame:
-    """Word pairs of every chunk of documents, packed per bucket: 5 bytes a pair, sorted by document.
+    """Word pairs of every chunk of documents, packed per bucket and sorted by document.
 
     The row of bucket -1 lists the chunk's documents.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1)):
+            for first, data, offsets in text_chunks(batch.column(1), PACK_BYTES, 1 << 20):
                 chunk, size = uuid.uuid4().bytes, len(offsets) - 1
                 hashes, doc = tokens_with_end(data, offsets)
                 word = words.find(hashes)
@@ -136,68 +152,80 @@ def _pairs(docs: DataFrame, words: Words, buckets: int) -> DataFrame:
                 context[1:] = word[:-1]
                 context[np.flatnonzero(np.diff(doc, prepend=-1))] = words.end
                 spread = (context <= SPREAD) | (context == words.end)
-                bucket = mix(np.where(spread, context + (word << ID_BITS), context).astype(np.uint64)) % np.uint64(buckets)
+                home = np.where(word >= RARE, word, np.where(spread, context + (word << np.uint64(20)), context))
+                bucket = mix(home) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
-                code = ((context << ID_BITS) | word)[order].astype(np.uint64)
+                context, word = context[order], word[order]
                 doc, cuts = doc[order].astype("<u4"), np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
                 held = batch.column(2).slice(first, size).to_numpy(zero_copy_only=False).astype(bool)
                 keys = batch.column(0).slice(first, size).to_numpy().astype("<i8")
-                rows = [(-1, chunk, keys.tobytes(), b"", b"")]
+                rows = [(-1, chunk, keys.tobytes(), b"")]
                 for b in np.flatnonzero(np.diff(cuts)).tolist():
                     part = slice(cuts[b], cuts[b + 1])
                     runs = np.flatnonzero(np.diff(doc[part], prepend=np.uint32(0xFFFFFFFF)))
                     who = doc[part][runs]
                     length = np.diff(runs, append=cuts[b + 1] - cuts[b]).astype("<u4")
                     own = np.stack([who | (held[who].astype("<u4") << np.uint32(31)), length])
-                    rows.append((b, chunk, own.astype("<u4").tobytes(), code[part].astype("<u4").tobytes(), (code[part] >> np.uint64(32)).astype(np.uint8).tobytes()))
-                kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "chunk", "docs", "low", "high"])
+                    rows.append((b, chunk, own.astype("<u4").tobytes(), squeeze(np.concatenate([context[part], word[part]]))))
+                kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "chunk", "docs", "codes"])
 
-    return docs.select("key", "text", "held_out").mapInArrow(lean(pack), "bucket int, chunk binary, docs binary, low binary, high binary")
+    return docs.select("key", "text", "held_out").mapInArrow(lean(pack), "bucket int, chunk binary, docs binary, codes binary")
 
 
 def _look_up(pairs: DataFrame, words: Words) -> DataFrame:
     """Sum each bucket's pairs over the training documents and look up every document's pairs.
 
-    Rows with a chunk hold, per document, the sum of log10 parts known so far, how many pairs have each
-    discounted count, and the contexts of unseen pairs. Rows with a context hold, for its seen
+    Rows with a chunk hold, per document, the sum of log10 parts known so far and how many pairs have each
+    discounted count (sums), then the documents and contexts of unseen pairs (docs, backed). Rows with a context hold, for its seen
     continuations, how many have each count from 1 to DISCOUNTED + 1, the mass of
-    larger counts, and the sum of p(w).
+    larger counts, and the sum of p(w). The count of a rare context is left out of the parts.
     """
 
     def bucket_rows(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         runs = [np.frombuffer(r["docs"], dtype="<u4").reshape(2, -1) for r in rows]
-        code = np.frombuffer(b"".join(r["low"] for r in rows), dtype="<u4").astype(np.uint64)
-        code |= np.frombuffer(b"".join(r["high"] for r in rows), dtype=np.uint8).astype(np.uint64) << np.uint64(32)
+        codes = [unsqueeze(r["codes"], 2 * int(run[1].sum())).reshape(2, -1) for r, run in zip(rows, runs, strict=True)]
+        context, word = np.concatenate(codes, axis=1)
         who, length = np.concatenate(runs, axis=1)
         run = np.repeat(np.arange(len(who)), length)
         held = (who >> np.uint32(31)).astype(bool)
-        distinct, inverse = np.unique(code, return_inverse=True)
-        total = np.bincount(inverse, weights=~held[run], minlength=len(distinct)).astype(np.int64)
-        context, word = (distinct >> np.uint64(ID_BITS)).astype(np.int64), (distinct & np.uint64(VOCABULARY)).astype(np.int64)
+        _, first, inverse = np.unique(mix(context + np.uint64(1)) ^ word, return_index=True, return_inverse=True)
+        total = np.bincount(inverse, weights=~held[run], minlength=len(first)).astype(np.int64)
+        # distinct pairs, by context
+        order = np.argsort(context[first], kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        first, total, inverse = first[order], total[order], place[inverse]
+        context, word = context[first], word[first]
+        # all occurrences of a rare word are in this bucket
+        rare = np.flatnonzero(word >= RARE)
+        _, same = np.unique(word[rare], return_inverse=True)
+        logs = words.logs[np.where(word >= RARE, 0, word).astype(np.int64)]
+        logs[rare] = np.log10((np.bincount(same, weights=total[rare])[same] + 1.0) / words.space) if len(rare) else 0
+        context_count = np.where(context >= RARE, 1, words.counts[np.where(context >= RARE, 0, context).astype(np.int64)])
         seen = total > 0
         kept = np.where(total > DISCOUNTED, total - GIVEN_UP, total)
-        logs = np.where(seen, np.log10(np.maximum(kept, 1e-9) / np.maximum(words.counts[context], 1)), words.logs[word])
+        value = np.where(seen, np.log10(np.maximum(kept, 1e-9) / np.maximum(context_count, 1)), logs)
         partial = np.zeros(len(who), dtype=_PARTIAL)
         partial["doc"] = who & np.uint32(0x7FFFFFFF)
-        partial["logs"] = np.bincount(run, weights=logs[inverse], minlength=len(who))
+        partial["logs"] = np.bincount(run, weights=value[inverse], minlength=len(who))
         count = total[inverse]
         for r in range(1, DISCOUNTED + 1):
             partial[f"r{r}"] = np.bincount(run[count == r], minlength=len(who))
         unseen = np.flatnonzero(count == 0)
-        lost = np.stack([partial["doc"][run[unseen]], context[inverse[unseen]]]).astype("<u4")
+        lost, left = partial["doc"][run[unseen]].astype("<u4"), context[inverse[unseen]]
         of_row = np.searchsorted(np.cumsum([r.shape[1] for r in runs]), run[unseen], side="right")
         cuts, ends = np.searchsorted(of_row, np.arange(len(rows) + 1)), np.cumsum([0, *[r.shape[1] for r in runs]])
         sums = [partial[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        backed = [lost[:, a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        yield answer([r["chunk"] for r in rows], sums, backed)
+        backed = [squeeze(left[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        yield answer([r["chunk"] for r in rows], sums, backed, docs=[lost[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
         if seen.any():
             h, start = np.unique(context[seen], return_index=True)
             c = total[seen]
-            parts = [*[c == r for r in range(1, DISCOUNTED + 2)], np.where(c > DISCOUNTED, kept[seen], 0), 10 ** words.logs[word[seen]]]
+            parts = [*[c == r for r in range(1, DISCOUNTED + 2)], np.where(c > DISCOUNTED, kept[seen], 0), 10 ** logs[seen]]
             table = np.stack([np.add.reduceat(p.astype(np.float64), start) for p in parts], axis=1)
             for part in range(0, len(h), 50_000):
-                yield answer(None, None, None, h[part : part + 50_000], table[part : part + 50_000])
+                yield answer(None, None, None, h[part : part + 50_000].view(np.int64), table[part : part + 50_000])
 
     def answer(chunk, sums, backed, context=None, seen=None, docs=None) -> pa.RecordBatch:
         size = len(chunk) if chunk is not None else len(context)
@@ -243,17 +271,35 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.where((turned > 0) & (turned < 1), turned, plain)
 
 
-def score_texts(docs: DataFrame, held_out: Column, most_words: int = VOCABULARY) -> DataFrame:
+def backoff_weights(contexts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Log10 backoff weight of every context, as a stored table (context, weight), and log10 of the discounts.
+
+    For a rare context the weight includes its count, which the parts of its pairs leave out.
+    """
+    s = [F.col(f"s{i}") for i in range(DISCOUNTED + 3)]
+    sums = contexts.groupBy("context").agg(*[F.sum(F.col("seen")[i]).alias(f"s{i}") for i in range(DISCOUNTED + 3)])
+    sums = stored(sums, "contexts")
+    totals = sums.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in s[: DISCOUNTED + 1]]).first()
+    cut = discounts(np.array(totals, dtype=np.float64))
+    times = [s[r - 1] * r for r in range(1, DISCOUNTED + 1)]
+    count = sum(times, s[DISCOUNTED] * GIVEN_UP + s[DISCOUNTED + 1])
+    used = sum([t * float(c) for t, c in zip(times, cut, strict=True)], s[DISCOUNTED + 1])
+    weight = F.log10(F.greatest(1 - used / count, F.lit(1e-12))) - F.log10(F.greatest(1 - s[DISCOUNTED + 2], F.lit(1e-12)))
+    weight += F.when(F.col("context") < 0, F.log10(count)).otherwise(0.0)
+    return stored(sums.select("context", weight.alias("weight")), "backoff-weights"), np.log10(cut)
+
+
+def score_texts(docs: DataFrame, held_out: Column, most_frequent: int = FREQUENT) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every text.
 
     The model learns from the rows for which ``held_out`` is false. ``base_score`` uses p(w) alone.
+    ``most_frequent`` changes how counts travel, not the scores.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     counted = stored(count_words(docs.where(~F.col("held_out"))), "word-counts")
-    words, tokens, distinct = vocabulary(counted, most_words)
-    space = tokens + distinct + 1.0
+    words, tokens = frequent_words(counted, most_frequent)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,57 +307,56 @@ def score_texts(docs: DataFrame, held_out: Column, most_words: int = VOCABULARY)
                 size = len(offsets) - 1
                 hashes, doc = tokens_with_end(data, offsets)
                 word = words.find(hashes)
-                known = word > 0
+                known = word < RARE
                 other, of = hashes[~known].view(np.int64), np.searchsorted(doc[~known], np.arange(size + 1))
                 yield pa.RecordBatch.from_arrays(
                     [
                         *[batch.column(i).slice(first, size) for i in (0, 2, 3)],
                         pa.array(np.bincount(doc, minlength=size)),
                         pa.array(np.bincount(doc[known], minlength=size)),
-                        pa.array(np.bincount(doc[known], weights=words.logs[word[known]], minlength=size)),
+                        pa.array(np.bincount(doc[known], weights=words.logs[word[known].astype(np.int64)], minlength=size)),
                         pa.ListArray.from_arrays(pa.array(of, pa.int32()), pa.array(other)),
                     ],
                     names=["doc_id", "held_out", "key", "n_tokens", "n_known", "base_score", "others"],
                 )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     facts = docs.select("doc_id", "text", "held_out", "key").mapInArrow(
-        lean(measure), f"doc_id {kind}, held_out boolean, key bigint, n_tokens bigint, n_known bigint, base_score double, others array<bigint>"
+        lean(measure),
+        schema_with(docs.schema["doc_id"], "held_out boolean, key bigint, n_tokens bigint, n_known bigint, base_score double, others array<bigint>"),
     )
     facts = stored(facts, "text-facts")
-    # words outside the vocabulary get their exact counts by a join
+    # rare words get their exact counts by a join
     rare = facts.dropDuplicates(["key"]).select("key", F.explode("others").alias("word")).groupBy("key", "word").agg(F.count(F.lit(1)).alias("times"))
     count = F.coalesce("n", F.lit(0))
     rare = rare.join(counted, "word", "left").groupBy("key").agg(
         F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10((count + 1) / F.lit(space))).alias("rare_logs"),
-        F.sum("times").alias("rare"),
+        F.sum(F.col("times") * F.log10((count + 1) / F.lit(words.space))).alias("rare_logs"),
+        # what rare contexts divide the counts of their pairs by
+        F.sum(F.when(count > 0, F.col("times") * F.log10(count)).otherwise(0.0)).alias("rare_contexts"),
     )
 
     # a document pair is scored once, however often its row is repeated
-    buckets = max(1, -(-tokens // BUCKET_PAIRS))
-    found = stored(_look_up(_pairs(docs, words, buckets), words), "pair-sums")
-    table = found.where("context is not null").groupBy("context").agg(*[F.sum(F.col("seen")[i]).alias(f"s{i}") for i in range(DISCOUNTED + 3)]).toArrow()
-    context = table["context"].to_numpy().astype(np.int64)
-    seen = np.stack([table[f"s{i}"].to_numpy().astype(np.float64) for i in range(DISCOUNTED + 3)], axis=1)
-    cut = discounts(seen[:, : DISCOUNTED + 1].sum(axis=0))
-    used = (seen[:, :DISCOUNTED] * (cut * np.arange(1, DISCOUNTED + 1))).sum(axis=1) + seen[:, DISCOUNTED + 1]
-    left = np.maximum(1 - used / np.maximum(words.counts[context], 1), 1e-12)
+    found = stored(_look_up(_pairs(docs, words, max(1, -(-tokens // BUCKET_PAIRS))), words), "pair-sums")
+    weights, cut = backoff_weights(found.where("context is not null").select("context", "seen"))
+    # at most one row per frequent word
+    frequent = weights.where("context >= 0").toArrow()
     alpha = np.zeros(len(words.counts))
-    alpha[context] = np.log10(left / np.maximum(1 - seen[:, DISCOUNTED + 2], 1e-12))
-    cut = np.log10(cut)
+    alpha[frequent["context"].to_numpy()] = frequent["weight"].to_numpy()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, keys, score = None, np.zeros(0, "<i8"), np.zeros(0)
 
-        def result() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(score)], names=["key", "pairs_score"])
+        def result(keys: np.ndarray, score: np.ndarray | None, context: np.ndarray | None) -> pa.RecordBatch:
+            columns = [pa.array(keys.astype(np.int64))]
+            columns.append(pa.nulls(len(keys), pa.float64()) if score is None else pa.array(score))
+            columns.append(pa.nulls(len(keys), pa.int64()) if context is None else pa.array(context.view(np.int64)))
+            return pa.RecordBatch.from_arrays(columns, names=["key", "pairs_score", "context"])
 
         for batch in batches:
             for row in batch.to_pylist():
                 if row["chunk"] != current:
                     if current is not None:
-                        yield result()
+                        yield result(keys, score, None)
                     current, keys = row["chunk"], np.frombuffer(row["docs"], dtype="<i8")
                     score = np.zeros(len(keys))
                     continue
@@ -320,21 +365,31 @@ def score_texts(docs: DataFrame, held_out: Column, most_words: int = VOCABULARY)
                 for r in range(1, DISCOUNTED + 1):
                     value += part[f"r{r}"] * cut[r - 1]
                 score += np.bincount(part["doc"], weights=value, minlength=len(score))
-                doc, context = np.frombuffer(row["backed"], dtype="<u4").reshape(2, -1)
-                score += np.bincount(doc, weights=alpha[context], minlength=len(score))
+                doc = np.frombuffer(row["docs"], dtype="<u4")
+                context = unsqueeze(row["backed"], len(doc))
+                known = context < RARE
+                score += np.bincount(doc[known], weights=alpha[context[known].astype(np.int64)], minlength=len(score))
+                if not known.all():
+                    yield result(keys[doc[~known]], None, context[~known])
         if current is not None:
-            yield result()
+            yield result(keys, score, None)
 
     chunks = found.where("chunk is not null").select("chunk", "docs", "sums", "backed")
-    ordered = chunks.repartition("chunk").sortWithinPartitions("chunk", F.col("docs").isNull())
-    scores = ordered.mapInArrow(lean(add_up), "key bigint, pairs_score double").groupBy("key").agg(F.first("pairs_score").alias("pairs_score"))
-    others = F.coalesce("rare_logs", F.lit(0.0))
+    ordered = chunks.repartition("chunk").sortWithinPartitions("chunk", F.col("sums").isNotNull())
+    parts = stored(ordered.mapInArrow(lean(add_up), "key bigint, pairs_score double, context bigint"), "text-parts")
+    unseen = parts.where("context is not null").join(weights.where("context < 0"), "context").select("key", F.lit(None).cast("double").alias("pairs_score"), "weight")
+    scores = parts.where("context is null").select("key", "pairs_score", F.lit(None).cast("double").alias("weight")).unionByName(unseen)
+    # each copy of a row has sent the same weights
+    scores = scores.groupBy("key").agg(
+        (F.max("pairs_score") + F.coalesce(F.sum("weight"), F.lit(0.0)) / F.count("pairs_score")).alias("pairs_score")
+    )
+    none = F.lit(0)
     return facts.drop("others").join(rare, "key", "left").join(scores, "key").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("n_known") + F.coalesce("rare_known", none)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + others).alias("base_score"),
-        (F.col("pairs_score") + others - F.coalesce("rare", F.lit(0)) * F.lit(float(words.logs[0]))).alias("score"),
+        (F.col("base_score") + F.coalesce("rare_logs", none)).alias("base_score"),
+        (F.col("pairs_score") - F.coalesce("rare_contexts", none)).alias("score"),
     )

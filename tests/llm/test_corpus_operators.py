@@ -44,7 +44,6 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def ids():
     tokenizer = Tokenizer.from_file(bpe_path())
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in _texts()], add_special_tokens=False)]
 
 
@@ -54,6 +53,7 @@ def test_packed_sequences_hold_every_token_once(docs, ids):
     for doc, part in pieces.groupby("doc_id"):
         joined = np.concatenate([np.frombuffer(b, "<u2") for b in part.ids])
         assert joined.tolist() == [*ids[doc], 1]
+        assert part.ids_crc32.tolist() == [zlib.crc32(np.frombuffer(b, "<u2").astype("<u4")) for b in part.ids]
     sequences = packing.pack_sequences(placed, 64, 50_257, pad_id=0).toPandas().sort_values("sequence_id")
     total = sum(len(i) + 1 for i in ids)
     assert sequences.sequence_id.tolist() == list(range(-(-total // 64)))
@@ -62,6 +62,16 @@ def test_packed_sequences_hold_every_token_once(docs, ids):
     assert sequences.ids.iloc[3][: 2 * first.length] == first.ids
 
 
+def test_special_tokens_may_be_plain_text(spark):
+    text = "so <|endoftext|> it ends<|endoftext|>"
+    tokenizer = Tokenizer.from_file(bpe_path())
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    for plain in (False, True):
+        tokenizer.encode_special_tokens = plain
+        row = packing.tokenize(docs, bpe_path(), end_id=0, plain=plain).first()
+        assert np.frombuffer(row.ids, "<u2").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
 def test_bit_packing_round_trip(bits):
     values = np.random.default_rng(bits).integers(0, 1 << bits, 1001, dtype=np.uint64).astype(np.uint32)
@@ -126,19 +136,17 @@ def test_bitmaps_never_overstate_the_difference():
         assert jaccard_join.differing_bits(jaccard_join.signature(one), jaccard_join.signature(np.unique(two))) <= apart
 
 
-@pytest.mark.parametrize("most_words", [katz.VOCABULARY, 40])
-def test_backoff_scores(docs, most_words):
+@pytest.mark.parametrize("most_frequent", [katz.FREQUENT, 40, 0])
+def test_backoff_scores_equal_brute_force(docs, most_frequent):
     texts = [[*WORD.findall((t or "").translate(LOWER)), None] for t in _texts()]
     held = [i % 5 == 2 for i in range(len(texts))]
     counts = Counter(w for t, h in zip(texts, held, strict=True) if not h for w in t)
     total, space = sum(counts.values()), sum(counts.values()) + len(counts) + 1
-    out = katz.score_texts(docs, F.col("doc_id") % 5 == 2, most_words).toPandas().sort_values("doc_id")
+    out = katz.score_texts(docs, F.col("doc_id") % 5 == 2, most_frequent).toPandas().sort_values("doc_id")
     assert out.held_out.tolist() == held and (out.train_tokens == total).all()
     assert out.n_known.tolist() == [sum(counts[w] > 0 for w in t) for t in texts]
     assert np.allclose(out.base_score, [sum(math.log10((counts[w] + 1) / space) for w in t) for t in texts])
     assert np.isfinite(out.score).all()
-    if most_words < len(counts):
-        return
     pairs = Counter(p for t, h in zip(texts, held, strict=True) if not h for p in zip([None, *t[:-1]], t, strict=True))
     cut = katz.discounts(np.array([sum(c == r for c in pairs.values()) for r in range(1, 7)], dtype=float))
     kept = {p: c * cut[c - 1] if c <= katz.DISCOUNTED else c - katz.GIVEN_UP for p, c in pairs.items()}
