@@ -1,7 +1,7 @@
 """K-means on integer vectors, with a vector-approximation file that spares most distances.
 
 Each vector is stored with a small code: per dimension the cell, out of ``CELLS``, that its component lies in.
-Cells hold about equal shares of all rows. For a set of centroids, two small tables give the
+Cells are equally wide over all but the outermost thousandths of the rows. For a set of centroids, two small tables give the
 least and greatest squared distance from every cell to every centroid coordinate.
 Summed over a code's cells they bound the distance of its vector to every centroid. Only where the
 intervals of several centroids overlap are distances taken from the full vectors,
@@ -28,7 +28,7 @@ from cityweather.llm.storage import schema_with, stored
 from cityweather.llm.text import lean
 from cityweather.llm.vectors import matrix
 
-CELLS = 16
+CELLS = 64
 #: greatest size of a scaled component: squared distances then fit 64 bits
 LIMIT = 1 << 27
 
@@ -43,23 +43,24 @@ def scaled_vectors(rows: DataFrame, id_column: str, vector_column: str, dimensio
 
 def cell_bounds(vectors: DataFrame, dimensions: int) -> np.ndarray:
     """Edges of the cells of each dimension, from the least to the greatest component: dimensions x (CELLS + 1)."""
-    shares = [i / CELLS for i in range(1, CELLS)]
     parts = vectors.select(F.posexplode("vector").alias("dim", "x")).groupBy("dim")
-    found = parts.agg(F.min("x").alias("low"), F.percentile_approx("x", shares, 1000).alias("inner"), F.max("x").alias("high")).collect()
+    found = parts.agg(F.min("x").alias("low"), F.percentile_approx("x", [0.001, 0.999], 10_000).alias("inner"), F.max("x").alias("high")).collect()
     bounds = np.zeros((dimensions, CELLS + 1), dtype=np.int64)
     for row in found:
-        bounds[row["dim"]] = [row["low"], *row["inner"], row["high"]]
-    return np.maximum.accumulate(bounds, axis=1)
+        bounds[row["dim"]] = [row["low"], *np.linspace(*row["inner"], CELLS - 1).astype(np.int64), row["high"]]
+    return bounds
 
 
 def encode(vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The cell of every component: cell c holds the values from edge c up to edge c + 1, both included."""
+    """The cell of every component: cell c holds the values above edge c, up to edge c + 1."""
     return np.stack([np.searchsorted(edges[1:-1], column, side="left") for edges, column in zip(bounds, vectors.T, strict=True)], axis=1).astype(np.uint8)
 
 
 def distance_tables(bounds: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least and greatest squared distance of each cell to each centroid coordinate: dimensions x CELLS x centroids."""
-    low, high, at = bounds[:, :-1, None], bounds[:, 1:, None], centroids.T[:, None, :]
+    high, at = bounds[:, 1:, None], centroids.T[:, None, :]
+    # above its first edge, a cell starts at the next integer
+    low = np.minimum(np.hstack([bounds[:, :1], bounds[:, 1:-1] + 1])[:, :, None], high)
     gap = np.maximum(0, np.maximum(low - at, at - high))
     return gap**2, np.maximum(np.abs(low - at), np.abs(high - at)) ** 2
 
