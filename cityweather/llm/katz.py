@@ -50,7 +50,11 @@ PACK_BYTES = 1 << 22
 SPREAD = 512
 END = np.uint64(0x0123456789ABCDEF)
 
-_PARTIAL = np.dtype([("doc", "<u4"), ("logs", "<f8"), *[(f"r{r}", "<u4") for r in range(1, DISCOUNTED + 1)]])
+_CODE = np.dtype("<u8")
+#: a document's pairs in a packed row: distance from the document before, and number of pairs with the mark of held-out ones
+_RUN = np.dtype([("step", "<u4"), ("length", "<u4")])
+_HELD = np.uint32(1 << 31)
+_PARTIAL = np.dtype([("doc", "<u4"), ("logs", "<f4"), *[(f"r{r}", "<u4") for r in range(1, DISCOUNTED + 1)]])
 
 
 @dataclass
@@ -73,16 +77,24 @@ class Words:
         return np.where(self.hashes[place] == distinct, self.ids[place].astype(np.uint64), distinct | RARE)[inverse]
 
 
-def squeeze(codes: np.ndarray) -> bytes:
-    """Word codes compressed by byte planes, of which the upper ones are mostly empty."""
-    planes = codes.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+def squeeze(values: np.ndarray) -> bytes:
+    """Fixed-width values compressed by byte planes, of which the upper ones are mostly empty."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def unsqueeze(data: bytes, size: int) -> np.ndarray:
-    """The ``size`` codes that :func:`squeeze` packed."""
-    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * size, codec="zstd"), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
+def unsqueeze(data: bytes, dtype: np.dtype) -> np.ndarray:
+    """The values that :func:`squeeze` packed."""
+    size = int.from_bytes(data[:4], "little")
+    planes = np.frombuffer(pa.decompress(data[4:], decompressed_size=size * dtype.itemsize, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(dtype.itemsize, -1).T).view(dtype).ravel()
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, as those of a batch together may be large."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def tokens_with_end(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,10 +175,10 @@ def _pairs(docs: DataFrame, words: Words, buckets: int) -> DataFrame:
                 for b in np.flatnonzero(np.diff(cuts)).tolist():
                     part = slice(cuts[b], cuts[b + 1])
                     runs = np.flatnonzero(np.diff(doc[part], prepend=np.uint32(0xFFFFFFFF)))
-                    who = doc[part][runs]
-                    length = np.diff(runs, append=cuts[b + 1] - cuts[b]).astype("<u4")
-                    own = np.stack([who | (held[who].astype("<u4") << np.uint32(31)), length])
-                    rows.append((b, chunk, own.astype("<u4").tobytes(), squeeze(np.concatenate([context[part], word[part]]))))
+                    own, who = np.zeros(len(runs), dtype=_RUN), doc[part][runs]
+                    own["step"] = np.diff(who, prepend=np.uint32(0))
+                    own["length"] = np.diff(runs, append=cuts[b + 1] - cuts[b]) | np.where(held[who], _HELD, 0)
+                    rows.append((b, chunk, squeeze(own), squeeze(np.concatenate([context[part], word[part]]))))
                 kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "chunk", "docs", "codes"])
 
@@ -183,12 +195,11 @@ def _look_up(pairs: DataFrame, words: Words) -> DataFrame:
     """
 
     def bucket_rows(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-        runs = [np.frombuffer(r["docs"], dtype="<u4").reshape(2, -1) for r in rows]
-        codes = [unsqueeze(r["codes"], 2 * int(run[1].sum())).reshape(2, -1) for r, run in zip(rows, runs, strict=True)]
-        context, word = np.concatenate(codes, axis=1)
-        who, length = np.concatenate(runs, axis=1)
-        run = np.repeat(np.arange(len(who)), length)
-        held = (who >> np.uint32(31)).astype(bool)
+        runs = [unsqueeze(r["docs"], _RUN) for r in rows]
+        context, word = np.concatenate([unsqueeze(r["codes"], _CODE).reshape(2, -1) for r in rows], axis=1)
+        who, length = np.concatenate([np.cumsum(r["step"], dtype=np.uint32) for r in runs]), np.concatenate([r["length"] for r in runs])
+        run = np.repeat(np.arange(len(who)), length & ~_HELD)
+        held = length >= _HELD
         _, first, inverse = np.unique(mix(context + np.uint64(1)) ^ word, return_index=True, return_inverse=True)
         total = np.bincount(inverse, weights=~held[run], minlength=len(first)).astype(np.int64)
         # distinct pairs, by context
@@ -207,18 +218,18 @@ def _look_up(pairs: DataFrame, words: Words) -> DataFrame:
         kept = np.where(total > DISCOUNTED, total - GIVEN_UP, total)
         value = np.where(seen, np.log10(np.maximum(kept, 1e-9) / np.maximum(context_count, 1)), logs)
         partial = np.zeros(len(who), dtype=_PARTIAL)
-        partial["doc"] = who & np.uint32(0x7FFFFFFF)
+        partial["doc"] = who
         partial["logs"] = np.bincount(run, weights=value[inverse], minlength=len(who))
         count = total[inverse]
         for r in range(1, DISCOUNTED + 1):
             partial[f"r{r}"] = np.bincount(run[count == r], minlength=len(who))
         unseen = np.flatnonzero(count == 0)
         lost, left = partial["doc"][run[unseen]].astype("<u4"), context[inverse[unseen]]
-        of_row = np.searchsorted(np.cumsum([r.shape[1] for r in runs]), run[unseen], side="right")
-        cuts, ends = np.searchsorted(of_row, np.arange(len(rows) + 1)), np.cumsum([0, *[r.shape[1] for r in runs]])
-        sums = [partial[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        of_row = np.searchsorted(np.cumsum([len(r) for r in runs]), run[unseen], side="right")
+        cuts, ends = np.searchsorted(of_row, np.arange(len(rows) + 1)), np.cumsum([0, *[len(r) for r in runs]])
+        sums = [squeeze(partial[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         backed = [squeeze(left[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        yield answer([r["chunk"] for r in rows], sums, backed, docs=[lost[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+        yield answer([r["chunk"] for r in rows], sums, backed, docs=[squeeze(lost[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
         if seen.any():
             h, start = np.unique(context[seen], return_index=True)
             c = total[seen]
@@ -236,16 +247,15 @@ def _look_up(pairs: DataFrame, words: Words) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows = -1, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["bucket"] < 0:
-                    yield answer([row["chunk"]], None, None, docs=[row["docs"]])
-                    continue
-                if row["bucket"] != current and rows:
-                    yield from bucket_rows(rows)
-                    rows = []
-                current = row["bucket"]
-                rows.append(row)
+        for row in each_row(batches):
+            if row["bucket"] < 0:
+                yield answer([row["chunk"]], None, None, docs=[row["docs"]])
+                continue
+            if row["bucket"] != current and rows:
+                yield from bucket_rows(rows)
+                rows = []
+            current = row["bucket"]
+            rows.append(row)
         if rows:
             yield from bucket_rows(rows)
 
@@ -352,25 +362,23 @@ def score_texts(docs: DataFrame, held_out: Column, most_frequent: int = FREQUENT
             columns.append(pa.nulls(len(keys), pa.int64()) if context is None else pa.array(context.view(np.int64)))
             return pa.RecordBatch.from_arrays(columns, names=["key", "pairs_score", "context"])
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["chunk"] != current:
-                    if current is not None:
-                        yield result(keys, score, None)
-                    current, keys = row["chunk"], np.frombuffer(row["docs"], dtype="<i8")
-                    score = np.zeros(len(keys))
-                    continue
-                part = np.frombuffer(row["sums"], dtype=_PARTIAL)
-                value = part["logs"].astype(np.float64)
-                for r in range(1, DISCOUNTED + 1):
-                    value += part[f"r{r}"] * cut[r - 1]
-                score += np.bincount(part["doc"], weights=value, minlength=len(score))
-                doc = np.frombuffer(row["docs"], dtype="<u4")
-                context = unsqueeze(row["backed"], len(doc))
-                known = context < RARE
-                score += np.bincount(doc[known], weights=alpha[context[known].astype(np.int64)], minlength=len(score))
-                if not known.all():
-                    yield result(keys[doc[~known]], None, context[~known])
+        for row in each_row(batches):
+            if row["chunk"] != current:
+                if current is not None:
+                    yield result(keys, score, None)
+                current, keys = row["chunk"], np.frombuffer(row["docs"], dtype="<i8")
+                score = np.zeros(len(keys))
+                continue
+            part = unsqueeze(row["sums"], _PARTIAL)
+            value = part["logs"].astype(np.float64)
+            for r in range(1, DISCOUNTED + 1):
+                value += part[f"r{r}"] * cut[r - 1]
+            score += np.bincount(part["doc"], weights=value, minlength=len(score))
+            doc, context = unsqueeze(row["docs"], np.dtype("<u4")), unsqueeze(row["backed"], _CODE)
+            known = context < RARE
+            score += np.bincount(doc[known], weights=alpha[context[known].astype(np.int64)], minlength=len(score))
+            if not known.all():
+                yield result(keys[doc[~known]], None, context[~known])
         if current is not None:
             yield result(keys, score, None)
 

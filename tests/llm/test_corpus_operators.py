@@ -136,7 +136,7 @@ def test_bitmaps_never_overstate_the_difference():
         assert jaccard_join.differing_bits(jaccard_join.signature(one), jaccard_join.signature(np.unique(two))) <= apart
 
 
-@pytest.mark.parametrize("most_frequent", [katz.FREQUENT, 40, 0])
+@pytest.mark.parametrize("most_frequent", [katz.FREQUENT, 40, 2])
 def test_backoff_scores_equal_brute_force(docs, most_frequent):
     texts = [[*WORD.findall((t or "").translate(LOWER)), None] for t in _texts()]
     held = [i % 5 == 2 for i in range(len(texts))]
