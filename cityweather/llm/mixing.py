@@ -99,11 +99,11 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-4)
     return members.withColumn("rate", rate)
 
 
-def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str) -> DataFrame:
+def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str, sizes: DataFrame | None = None) -> DataFrame:
     """Posterior and rate of every document.
 
-    ``labelled`` names the domain of some keys. Output: ``key``, tokens (words between
-    ASCII white space), domains, posterior and rate.
+    ``labelled`` names the domain of some keys. Output: ``key``, tokens, domains, posterior and rate. Tokens are
+    words between ASCII white space, or what ``sizes``, with one row (``key``, tokens) per document, says.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     # letters are counted once, for the fit and the posteriors
@@ -113,6 +113,8 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
         F.length(text).alias("_chars"),
         letter_shares(text).alias("_shares"),
     )
+    if sizes is not None:
+        measured = measured.drop("tokens").join(sizes.select(key, F.col("tokens").cast("bigint")), key)
     measured = stored(measured, "letter-shares")
     known = measured.where("_chars > 0").join(labelled.select(key, "domain"), key)
     model = fit_domains(known.select("domain", F.col("_shares").alias("shares")), list(targets))
@@ -123,8 +125,8 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     return rated.select(key, "tokens", F.array(*[F.lit(d) for d in model]).alias("domains"), "posterior", "rate")
 
 
-def apply_rates(docs: DataFrame, key: str) -> DataFrame:
-    """Repeat each row ``rate`` times on average: the whole part always, one more by a hash of ``key``."""
+def apply_rates(docs: DataFrame, key: str, rate: str = "rate") -> DataFrame:
+    """Repeat each row as often as its column ``rate`` says, which goes: the whole part always, one more by a hash of ``key``."""
     draw = F.pmod(F.xxhash64(F.lit("mix"), key), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    copies = F.floor("rate").cast("int") + (draw < F.col("rate") - F.floor("rate")).cast("int")
-    return docs.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_copy", "rate")
+    copies = F.floor(rate).cast("int") + (draw < F.col(rate) - F.floor(rate)).cast("int")
+    return docs.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_copy", rate)

@@ -53,7 +53,7 @@ class Measures:
         self.solid = np.maximum(1, np.diff(offsets) - (spaces[offsets[1:]] - spaces[offsets[:-1]]))
         self.hashes = span_hashes(LOWER[data], starts, ends)
         same = (self.hashes[1:] == self.hashes[:-1]) & (self.word_doc[1:] == self.word_doc[:-1])
-        self.again = np.concatenate([[False], same])
+        self.again = np.concatenate([[False], same])[: len(self.hashes)]
         self.doubled = np.bincount(self.word_doc[self.again], minlength=self.docs)
         _, first = np.unique(self.hashes ^ mix(self.word_doc.astype(np.uint64)), return_index=True)
         self.distinct = np.bincount(self.word_doc[first], minlength=self.docs)

@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cityweather.llm import centroids, decontamination, periodic_runs
+from cityweather.llm import centroids, decontamination, periodic_runs, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN_WORD = re.compile("[0-9a-z\x80-\U0010ffff]+")
@@ -173,6 +173,17 @@ def test_intervals_spare_distances():
     assert taken < 0.1 * 2000 * 16
 
 
+@pytest.mark.parametrize("text", [None, "", " ", "one", "one two"])
+def test_a_text_alone_in_its_partition(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "two")], "item_id bigint, text string")
+    words = (text or "").split()
+    row = decontamination.mark_overlaps(docs, items).first()
+    assert (row.n_words, row.n_hit) == (len(words), words.count("two"))
+    assert periodic_runs.find_runs(docs).first().collapsed == " ".join(words)
+    assert quality.score_quality(docs).count() == 1
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     items = spark.createDataFrame([], "item_id bigint, text string")
