@@ -19,6 +19,7 @@ from cityweather.llm.storage import broadcast_if_small, stored
 from cityweather.session import new_run_dir
 
 _KEY = "_pipeline_key"
+_RATE = "_pipeline_rate"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -27,13 +28,19 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Null and blank texts have nothing to judge and go. Repeated rows are judged alike.
+    """
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return quality.score_quality(rows, "row").where("keep").select("row.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language is identified as one of the wanted ones."""
+    """Documents whose language is identified as one of the wanted ones.
+
+    Null and empty texts stay if they declare such a language. Repeated rows are judged alike.
+    """
     records = document_records(docs).withColumn(_KEY, F.xxhash64("doc_id", "text"))
     # stored before the filter, which would otherwise be planned into every step of the evidence
     named = stored(language.identify_language(records, _KEY, list(LANGUAGE_WEIGHTS)).select(_KEY, "language"), "languages")
@@ -42,27 +49,39 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
+    """One document of each group of near copies: the one with the smallest id.
+
+    Null and empty texts have no copies and stay. Of rows that repeat an id and its text, one stays.
+    """
     joined = jaccard_join.link_texts(docs)
     copies = joined.where("doc_id != component_id").select("doc_id").distinct()
     kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    # rows that repeat an id are copies too; only they are gathered by id
-    repeated = broadcast_if_small(docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id"))
-    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # rows that repeat an id are copies if their texts agree; only they are gathered
+    repeated = broadcast_if_small(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("doc_id is not null and _rows > 1").select("doc_id"))
+    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents repeated or left out so that the languages meet their shares of tokens."""
+    """Documents repeated or left out so that the languages meet their shares of token ids.
+
+    A null or empty text has one id, the end of its document. Repeated rows get the same number of copies.
+    """
+    keyed = _keyed(docs)
+    ids = packing.tokenize(keyed, bpe_path(), end_id=1, id_column=_KEY)
+    sizes = stored(ids.select(_KEY, F.col("doc_tokens").alias("tokens")), "sizes").dropDuplicates([_KEY])
     reviewed = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    labelled = _keyed(docs).select("doc_id", _KEY, F.col("lang").alias("domain")).join(reviewed, "doc_id")
-    rates = mixing.document_rates(_keyed(docs), labelled, LANGUAGE_WEIGHTS, key=_KEY).select(_KEY, "rate")
-    rated = _keyed(docs).join(broadcast_if_small(rates.dropDuplicates([_KEY])), _KEY)
-    return mixing.apply_rates(rated, _KEY).select(*docs.columns)
+    labelled = keyed.select("doc_id", _KEY, F.col("lang").alias("domain")).join(reviewed, "doc_id")
+    rates = mixing.document_rates(keyed, labelled, LANGUAGE_WEIGHTS, key=_KEY, sizes=sizes).select(_KEY, F.col("rate").alias(_RATE))
+    rated = keyed.join(broadcast_if_small(rates.dropDuplicates([_KEY])), _KEY)
+    return mixing.apply_rates(rated, _KEY, _RATE).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Training sequences of 2048 token ids: sequence_id, n_tokens and ids."""
+    """Training sequences of 2048 token ids: sequence_id, n_tokens and ids.
+
+    Null and empty texts are just the id that ends a document. Repeated rows are packed once each.
+    """
     placed = packing.place_tokens(packing.tokenize(docs, bpe_path(), end_id=1))
     return packing.pack_sequences(placed, SEQUENCE_TOKENS, vocab_size=50_257, pad_id=0)
 
