@@ -79,7 +79,7 @@ class Words:
 
 def squeeze(values: np.ndarray) -> bytes:
     """Fixed-width values compressed by byte planes, of which the upper ones are mostly empty."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
     return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
