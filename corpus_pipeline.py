@@ -63,16 +63,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents repeated or left out so that the languages meet their shares of token ids.
+    """Documents repeated or left out so that the languages meet their shares of token ids, as estimated from their texts.
 
-    A null or empty text has one id, the end of its document. Repeated rows get the same number of copies.
+    Null and empty texts take no share and stay about as often as others. Repeated rows get the same number of copies.
     """
     keyed = _keyed(docs)
-    ids = packing.tokenize(keyed, bpe_path(), end_id=1, id_column=_KEY)
-    sizes = stored(ids.select(_KEY, F.col("doc_tokens").alias("tokens")), "sizes").dropDuplicates([_KEY])
     reviewed = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1").select("doc_id").distinct()
     labelled = keyed.select("doc_id", _KEY, F.col("lang").alias("domain")).join(reviewed, "doc_id")
-    rates = mixing.document_rates(keyed, labelled, LANGUAGE_WEIGHTS, key=_KEY, sizes=sizes).select(_KEY, F.col("rate").alias(_RATE))
+    rates = mixing.document_rates(keyed, labelled, LANGUAGE_WEIGHTS, key=_KEY, size=mixing.subword_size(F.col("text"))).select(_KEY, F.col("rate").alias(_RATE))
     rated = keyed.join(broadcast_if_small(rates.dropDuplicates([_KEY])), _KEY)
     return mixing.apply_rates(rated, _KEY, _RATE).select(*docs.columns)
 
