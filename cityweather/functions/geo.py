@@ -17,6 +17,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def has_position(lat: Column | str, lng: Column | str) -> Column:
+    """Both coordinates are given as numbers: not null, NaN, infinite or too large to have a cell."""
+    lat, lng = _col(lat), _col(lng)
+    return lat.isNotNull() & lng.isNotNull() & (F.abs(lat) < 1e8) & (F.abs(lng) < 1e8)
+
+
 def snap_to_grid(c: Column | str) -> Column:
     """Round a coordinate to one decimal, ties away from zero.
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year-month-day with hyphens, one- or two-digit month and day, then optionally
-# a space or 'T' and a time of day that is ignored; group 1 is the day part
-_DATE_RE = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
+# a space or 'T' and a time of day, which may state an offset and is ignored; group 1 is the day part
+_DATE_RE = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?)?$"
 # a finite decimal number (optional sign, digits with an optional fraction),
 # with surrounding white space
 _DECIMAL_RE = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
@@ -35,7 +35,7 @@ def parse_date_text(c: Column | str) -> Column:
     """Parse a day written as ``YYYY-M-D``, optionally followed by a time.
 
     ``2021-3-4`` and ``2021-03-04 00:00:00`` both give 2021-03-04; slashes,
-    words, empty text and impossible days such as ``2021-02-30`` give null.
+    words, also behind a day, empty text and impossible days such as ``2021-02-30`` give null.
     """
     # one regex isolates the day part; a strict parser rejects impossible days
     return F.try_to_date(F.regexp_extract(_col(c), _DATE_RE, 1), "yyyy-M-d")

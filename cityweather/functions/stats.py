@@ -16,17 +16,38 @@ def _name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def as_decimal(c: Column | str, scale: int = 4) -> Column:
+    """The value as a decimal if it has at most ``scale`` decimals and fits one, else null."""
+    value = _name(c)
+    x = value.try_cast(f"decimal(18,{scale})")
+    return F.when(x.cast("double") == value.cast("double"), x)
+
+
+def all_decimal(c: Column | str, scale: int = 4) -> Column:
+    """Whether every non-null value of the group is one that :func:`as_decimal` keeps."""
+    return F.bool_and(F.when(_name(c).isNotNull(), as_decimal(c, scale).isNotNull()))
+
+
+def exact_sum(c: Column | str, scale: int = 4) -> Column:
+    """Sum of the non-null values, exact under the same condition as :func:`exact_mean`."""
+    return F.when(all_decimal(c, scale), F.sum(as_decimal(c, scale)).cast("double")).otherwise(F.sum(_name(c).cast("double")))
+
+
+def exact_difference(a: Column | str, b: Column | str, scale: int = 4) -> Column:
+    """a - b without the rounding errors of doubles where both are short decimals."""
+    exact = (as_decimal(a, scale) - as_decimal(b, scale)).cast("double")
+    return F.coalesce(exact, _name(a).cast("double") - _name(b).cast("double"))
+
+
 def exact_mean(c: Column | str, scale: int = 4) -> Column:
     """Arithmetic mean of the non-null values; null when there are none.
 
     The sum is exact where every value of the group has at most ``scale`` decimals and
     fits a decimal. Otherwise the mean is the ordinary one of doubles.
     """
-    value = _name(c)
-    x = value.try_cast(f"decimal(18,{scale})")
-    fits = F.bool_and(F.when(value.isNotNull(), F.coalesce(x.cast("double") == value.cast("double"), F.lit(False))))
+    x = as_decimal(c, scale)
     exact = F.sum(x).cast("double") / F.nullif(F.count(x), F.lit(0))
-    return F.when(fits, exact).otherwise(F.avg(value.cast("double"))).alias("mean")
+    return F.when(all_decimal(c, scale), exact).otherwise(F.avg(_name(c).cast("double"))).alias("mean")
 
 
 def lower_median(column: str) -> Column:

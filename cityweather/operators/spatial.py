@@ -24,6 +24,7 @@ from cityweather.functions.geo import (
     KM_PER_DEGREE,
     axis_adjacent_float,
     grid_cell,
+    has_position,
     haversine_km,
     snap_to_grid,
 )
@@ -86,7 +87,7 @@ def join_on_cells(
 
 def with_cell(readings: DataFrame, lat: str = "latitude", lng: str = "longitude") -> DataFrame:
     """Readings with a position, each with its own cell."""
-    return readings.where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).withColumns(
+    return readings.where(has_position(lat, lng)).withColumns(
         {"cell_lat": grid_cell(lat), "cell_lng": grid_cell(lng)}
     )
 
@@ -98,7 +99,7 @@ def neighbour_cells(places: DataFrame, lat: str = "latitude", lng: str = "longit
     """
     keep = [c for c in places.columns]
     return (
-        places.where(F.col(lat).isNotNull() & F.col(lng).isNotNull())
+        places.where(has_position(lat, lng))
         .select(*keep, grid_cell(lat).alias("_cy"), grid_cell(lng).alias("_cx"), F.explode(_neighbours()).alias("_o"))
         .select(
             *keep,
@@ -223,15 +224,13 @@ def match_within_radius(
         *place_columns,
         F.col("latitude").alias("_place_lat"),
         F.col("longitude").alias("_place_lng"),
-    ).where(lat.isNotNull() & lng.isNotNull())
+    ).where(has_position(lat, lng))
     cells = (
         side.withColumn("band", F.explode(F.sequence(lat_lo.cast("bigint"), lat_hi.cast("bigint"))))
         .withColumn("slot", F.explode(F.array_distinct(lng_cells)))
     )
     cells = bounded_broadcast(cells, broadcast_max_rows)
-    located = readings.where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).withColumns(
+    located = readings.where(has_position("latitude", "longitude")).withColumns(
         {
             "band": F.floor((F.col("latitude") + 90.0) / size).cast("bigint"),
             "slot": F.pmod(F.floor((F.col("longitude") + 180.0) / size).cast("bigint"), F.lit(n_lng)),

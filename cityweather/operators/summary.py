@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityweather.functions.stats import approx_lower_median, exact_mean, lower_median
+from cityweather.functions.stats import all_decimal, approx_lower_median, as_decimal, exact_mean, lower_median
 
 
 def mean_median(
@@ -48,9 +48,9 @@ def approx_median(
 
 
 def exact_mean_decimal(c: str, scale: int = 4) -> Column:
-    """The exact mean as a decimal (for presentation that must round exactly)."""
-    x = F.col(c).cast(f"decimal(18,{scale})")
-    return F.sum(x) / F.nullif(F.count(x), F.lit(0))
+    """The exact mean as a decimal (for presentation that must round exactly); null where values don't fit one."""
+    x = as_decimal(c, scale)
+    return F.when(all_decimal(c, scale), F.sum(x) / F.nullif(F.count(x), F.lit(0)))
 
 
 def value_histogram(df: DataFrame, keys: list[str], value: str = "mean_temperature") -> DataFrame:
@@ -83,11 +83,10 @@ def stats_from_histogram(hist: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(valued).over(w_all).alias("_total"),
         F.sum(valued).over(w_cum).alias("_cum"),
     )
-    dec = F.col("value").cast("decimal(18,4)")
+    # exact where every value fits a decimal, as in exact_mean
+    exact = F.sum(as_decimal("value") * F.col("n")).cast("double")
+    total = F.when(all_decimal("value"), exact).otherwise(F.sum(F.col("value").cast("double") * F.col("n")))
     return ranked.groupBy(*keys).agg(
         F.min(F.when(F.col("value").isNotNull() & (F.col("_cum") * 2 >= F.col("_total")), F.col("value"))).alias("median"),
-        (
-            F.sum(F.when(F.col("value").isNotNull(), dec * F.col("n"))).cast("double")
-            / F.nullif(F.sum(valued), F.lit(0))
-        ).alias("mean"),
+        (total / F.nullif(F.sum(valued), F.lit(0))).alias("mean"),
     )

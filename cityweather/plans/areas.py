@@ -12,17 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityweather.functions.parse import strip_ws
-from cityweather.functions.stats import exact_mean, pearson_r
+from cityweather.functions.stats import exact_mean, exact_sum, pearson_r
 from cityweather.operators.models import ols3, pairwise_correlations
 from cityweather.operators.spatial import bounded_broadcast, readings_by_levels
 from cityweather.plans.inputs import all_places, place_pairs, province_readings, readings
 from cityweather.sources.tables import read_provinces
 
 
-def exact_sum(c: str):
-    return F.sum(F.col(c).cast("decimal(18,4)")).cast("double")
-
-
 def _area_readings(spark: SparkSession, base_dir: str, levels) -> DataFrame:
     places = all_places(spark, base_dir).withColumnRenamed("admin", "province")
     return readings_by_levels(places, readings(spark, base_dir), levels, ["province", "city"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityweather.functions.stats import exact_mean, lower_median
+from cityweather.functions.stats import exact_difference, exact_mean, lower_median
 from cityweather.operators.runs import day_runs
 from cityweather.plans.daily import city_stats
 from cityweather.plans.inputs import urban_pairs
@@ -81,7 +81,7 @@ def month_pivot(pairs: DataFrame) -> DataFrame:
 def daily_temperature_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city and date: lowest minimum, highest maximum and mean daily range."""
     pairs = urban_pairs(spark, base_dir).where(F.col("date").isNotNull() & F.col("city").isNotNull())
-    spread = pairs.withColumn("_range", F.col("max_temp").cast("decimal(18,4)") - F.col("min_temp").cast("decimal(18,4)"))
+    spread = pairs.withColumn("_range", exact_difference("max_temp", "min_temp"))
     return spread.groupBy("city", "date").agg(
         F.min("min_temp").alias("lowest"),
         F.max("max_temp").alias("highest"),

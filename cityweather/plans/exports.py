@@ -72,25 +72,26 @@ def stats_metric_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = urban_pairs(spark, base_dir).where(F.col("date").isNotNull())
     aggs = [
         lower_median("mean_temperature").alias("median"),
+        exact_mean("mean_temperature").alias("mean"),
         exact_mean_decimal("mean_temperature").alias("_mean_dec"),
     ]
     nat = pairs.groupBy("date").agg(*aggs).select(
-        F.lit("national").alias("level"), F.lit(None).cast("string").alias("city"), "date", "median", "_mean_dec"
+        F.lit("national").alias("level"), F.lit(None).cast("string").alias("city"), "date", "median", "mean", "_mean_dec"
     )
     cit = pairs.where(F.col("city").isNotNull()).groupBy("city", "date").agg(*aggs).select(
-        F.lit("city").alias("level"), "city", "date", "median", "_mean_dec"
+        F.lit("city").alias("level"), "city", "date", "median", "mean", "_mean_dec"
     )
     both = nat.unionByName(cit)
     entries = F.array(
         F.struct(
             F.lit("median").alias("metric"),
             F.col("median").alias("value"),
-            _label(F.col("median").cast("decimal(18,4)")).alias("label"),
+            _label(F.col("median").try_cast("decimal(38,10)")).alias("label"),
         ),
         F.struct(
             F.lit("mean").alias("metric"),
-            F.col("_mean_dec").cast("double").alias("value"),
-            _label(F.col("_mean_dec")).alias("label"),
+            F.col("mean").alias("value"),
+            F.coalesce(_label(F.col("_mean_dec")), _label(F.col("mean").try_cast("decimal(38,10)"))).alias("label"),
         ),
     )
     return both.select("level", "city", "date", F.explode(entries).alias("e")).select(

@@ -26,9 +26,10 @@ def _empty_as_null(df: DataFrame) -> DataFrame:
 def read_places_csv(spark: SparkSession, paths: str | list[str], names: dict[str, str] | None = None) -> DataFrame:
     """A place list CSV with the columns of the raw table ``places``, as the daily job takes it.
 
-    ``names`` maps a column to its name in the files. Only the city and its position are required.
+    ``names`` maps a column to its name in the files. The city, its position and its populations are required.
     """
-    raw = read_csv_by_header(spark, paths, _as_text(PLACE_COLUMNS), ("city", "lat", "lng"), names)
+    keys = ("city", "lat", "lng", "population", "population_proper")
+    raw = read_csv_by_header(spark, paths, _as_text(PLACE_COLUMNS), keys, names)
     return _typed(_empty_as_null(raw), PLACE_COLUMNS)
 
 

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from cityweather.operators.observations import typed_readings
 from cityweather.operators.places import classify_places, urban_places
 from cityweather.operators.spatial import match_places
-from cityweather.plans.exports import CITY_SCHEMA, NATIONAL_SCHEMA, leveled_stats
-from cityweather.session import new_run_dir
+from cityweather.plans.exports import CITY_SCHEMA, NATIONAL_SCHEMA, export_csv, leveled_stats
+from cityweather.plans.ingest import read_observations_csv, read_places_csv
+from cityweather.session import new_run_dir, stored
+from cityweather.sources.csv_ingest import CSV_TEXT_OPTIONS
 from cityweather.sources.tables import read_observations, read_places
 
 MATCHES_VIEW = "matched_pairs"
@@ -44,6 +46,26 @@ def run_daily_stats(
     return nat_path, city_path
 
 
+def run_daily_stats_csv(spark: SparkSession, place_files: str | list[str], feed_files: str | list[str], out_dir: str) -> tuple[str, str]:
+    """Run the job from CSV files to CSV files: one file each of national and city statistics, replacing earlier ones.
+
+    Columns are found by header name in any case. A missing column that the statistics need
+    raises an error. Returns the two output folders.
+    """
+    pairs = match_places(urban_places(read_places_csv(spark, place_files)), typed_readings(read_observations_csv(spark, feed_files)))
+    both = stored(leveled_stats(pairs), "daily-stats")
+    return export_csv(both.where("level = 'national'"), both.where("level = 'city'"), out_dir)
+
+
+def read_job_csv(spark: SparkSession, nat_path: str, city_path: str) -> DataFrame:
+    """Both CSV outputs as one table, like :func:`read_job_output`."""
+    reader = spark.read.options(header="true", multiLine="true", dateFormat="yyyy-MM-dd", **CSV_TEXT_OPTIONS)
+    nat = reader.schema(NATIONAL_SCHEMA).csv(nat_path).select(
+        F.lit("national").alias("level"), F.lit(None).cast("string").alias("city"), "date", "median", "mean"
+    )
+    return nat.unionByName(reader.schema(CITY_SCHEMA).csv(city_path).select(F.lit("city").alias("level"), "city", "date", "median", "mean"))
+
+
 def read_job_output(spark: SparkSession, nat_path: str, city_path: str) -> DataFrame:
     """Both written tables as one: level, city, date, median, mean."""
     nat = spark.read.schema(NATIONAL_SCHEMA).parquet(nat_path).select(
