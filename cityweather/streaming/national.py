@@ -1,12 +1,11 @@
-"""National daily statistics maintained over the feed read as a stream.
-
-The stream is matched to urban places (a stream-static join with the checked
-broadcast of the place cells) and reduced by a stateful streaming aggregate to
-a running count per (date, reading value). In update mode every micro-batch
-emits the counts it changed; ``foreachBatch`` writes them under the batch id.
-No watermark is set, so late rows are never dropped; the state is one small
-histogram per date. The final statistics are read from the latest count of
-every (date, value).
+"""National daily statistics kept current over the feed read as a stream.
+
+Each micro-batch adds the value counts of its matched readings, stored by month, and then writes the new mean and
+median of just the dates it changed, as one set of rows under its batch id. The current table is the last row of each
+date, so reading it costs one small row per change and no recount. A replayed batch
+replaces its own files and counts only itself and earlier batches, which changes nothing.
+
+No reading is ever too late, and nothing is held in streaming state.
 """
 
 from __future__ import annotations
@@ -18,9 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cityweather.operators.observations import typed_readings
 from cityweather.operators.places import urban_places
 from cityweather.operators.spatial import match_places
-from cityweather.operators.summary import stats_from_histogram
+from cityweather.operators.summary import stats_from_histogram, value_histogram
 from cityweather.streaming.feed import read_feed_stream
 
+_COUNTS = "date date, value double, n bigint, batch_id bigint, month date"
+_STATS = "date date, median double, mean double, batch_id bigint"
+
 
 def start_national_stream(
     spark: SparkSession,
@@ -31,28 +33,25 @@ def start_national_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the present files are consumed."""
-    feed = read_feed_stream(spark, source_dir)
-    pairs = match_places(urban_places(places), typed_readings(feed))
-    counts = (
-        pairs.where(F.col("date").isNotNull())
-        .groupBy("date", F.col("mean_temperature").alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/updates/batch_id={batch_id}")
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(emit)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    cells = urban_places(places)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        pairs = match_places(cells, typed_readings(batch)).where(F.col("date").isNotNull())
+        own = f"{output_dir}/counts/batch_id={batch_id}"
+        value_histogram(pairs, ["date"]).withColumn("month", F.trunc("date", "month")).write.mode("overwrite").partitionBy("month").parquet(own)
+        counts = spark.read.schema(_COUNTS).parquet(f"{output_dir}/counts").where(F.col("batch_id") <= batch_id)
+        # one value per calendar day
+        days = counts.where(F.col("batch_id") == batch_id).select("month", "date").distinct().collect()
+        changed = counts.where(F.col("month").isin({d["month"] for d in days}) & F.col("date").isin([d["date"] for d in days]))
+        stats_from_histogram(changed, ["date"]).write.mode("overwrite").parquet(f"{output_dir}/stats/batch_id={batch_id}")
+
+    writer = read_feed_stream(spark, source_dir).writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def national_stream_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current national statistics from the emitted updates: median, mean, date."""
-    updates = spark.read.parquet(f"{output_dir}/updates")
-    latest = updates.groupBy("date", "value").agg(F.max_by("n", "batch_id").alias("n"))
-    return stats_from_histogram(latest, ["date"]).select("median", "mean", "date")
+    """The current national table: median, mean, date."""
+    changes = spark.read.schema(_STATS).parquet(f"{output_dir}/stats")
+    last = changes.groupBy("date").agg(F.max_by(F.struct("median", "mean"), "batch_id").alias("last"))
+    return last.select("last.median", "last.mean", "date")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
@@ -38,6 +41,47 @@ def test_upsert_equals_latest_versions_in_any_split(spark, scratch):
     assert table.merge(batches[0][0], batches[0][1]) is False
 
 
+def _files(root):
+    return {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+
+
+def test_a_batch_leaves_other_months_as_they_are(spark, scratch):
+    obs = read_observations(spark, data_dir("odd"))
+    march = obs.where("month(observed_at) = 3").withColumns({"revision": F.lit(9), "station_name": F.lit("new")})
+    table = UpsertTable(spark, f"{scratch}/upsert")
+    table.merge("all", obs)
+    before, files = table.month_folders(), _files(f"{scratch}/upsert/data")
+    table.merge("march", march)
+    after = table.month_folders()
+    assert {m for m in after if after[m] != before.get(m)} == {"2021-03"}
+    assert files.items() <= _files(f"{scratch}/upsert/data").items()
+    assert table.read(["2021-03"]).where("station_name != 'new'").count() == 0
+    assert rows(table.read()) == rows(latest_versions(obs.unionByName(march)).select(*table.read().columns))
+
+
+def test_a_stop_before_the_commit_changes_nothing(spark, scratch, monkeypatch):
+    obs = read_observations(spark, data_dir("sf0.001"))
+    table = UpsertTable(spark, f"{scratch}/upsert")
+    table.merge("first", obs.where("report_id % 2 = 0"))
+    folders = table.month_folders()
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge("second", obs)
+    assert table.month_folders() == folders
+    assert table.merge("second", obs) and table.read().count() == latest_versions(obs).count()
+
+
+def test_an_incremental_batch_leaves_other_months_as_they_are(spark, scratch):
+    places, obs = read_places(spark, data_dir("odd")), read_observations(spark, data_dir("odd"))
+    job = IncrementalDailyStats(spark, f"{scratch}/inc", places)
+    job.process("all", obs)
+    files = {p: t for p, t in _files(f"{scratch}/inc").items() if "month=2021-03-01" not in p}
+    job.process("march", obs.where("local_date like '2021-03%'"))
+    job.process("nothing", obs.limit(0))
+    assert files.items() <= _files(f"{scratch}/inc").items()
+
+
 def test_incremental_tables_equal_batch_tables(spark, scratch):
     base = data_dir("odd")
     places, obs = read_places(spark, base), read_observations(spark, base)
@@ -66,7 +110,11 @@ def test_national_stream_restarts_without_loss(spark, scratch):
     start_national_stream(spark, places, f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out").awaitTermination()
     write_source(batches[2:], f"{scratch}/src")
     start_national_stream(spark, places, f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out").awaitTermination()
-    assert rows(national_stream_result(spark, f"{scratch}/out")) == rows(national_stats(urban_pairs(spark, base)))
+    result = rows(national_stream_result(spark, f"{scratch}/out"))
+    assert result == rows(national_stats(urban_pairs(spark, base)))
+    # a batch writes only the dates it changed
+    last = max(Path(scratch, "out", "stats").glob("batch_id=*"), key=lambda p: int(p.name.partition("=")[2]))
+    assert spark.read.parquet(str(last)).count() < len(result)
 
 
 def test_city_stream_with_cutoff(spark, scratch):

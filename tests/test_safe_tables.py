@@ -35,7 +35,7 @@ def test_a_damaged_log_stops_the_merge(spark, scratch):
         part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
     with pytest.raises(Exception, match="(?i)parquet|footer|read"):
         table.merge("q2", _batch(spark, "b"))
-    assert len(list(Path(scratch, "snapshot").iterdir())) == 1
+    assert len(list(Path(scratch, "data").iterdir())) == 1
 
 
 @pytest.mark.parametrize("text", ["2021-03-04", "2021-3-4", "2021-03-04 00:00:00"])
