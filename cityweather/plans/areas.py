@@ -15,7 +15,7 @@ from cityweather.functions.parse import strip_ws
 from cityweather.functions.stats import exact_mean, exact_sum, pearson_r
 from cityweather.operators.models import ols3, pairwise_correlations
 from cityweather.operators.spatial import bounded_broadcast, readings_by_levels
-from cityweather.plans.inputs import all_places, place_pairs, province_readings, readings
+from cityweather.plans.inputs import all_places, place_pairs, province_readings, readings, urban_pairs
 from cityweather.sources.tables import read_provinces
 
 
@@ -165,3 +165,21 @@ def snow_depth_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
         exact_mean("snow_on_ground").alias("mean_snow_depth"),
         F.max("snow_on_ground").alias("max_snow_depth"),
     )
+
+
+def population_degree_days(spark: SparkSession, base_dir: str, base: float = 18.0) -> DataFrame:
+    """Heating and cooling degree days per province and month, each place weighted by its population.
+
+    Degrees are how far a place's daily mean lies below or above ``base``, in degrees Celsius.
+    """
+    daily = urban_pairs(spark, base_dir).where(F.col("date").isNotNull()).groupBy("place_id", "date").agg(exact_mean("mean_temperature").alias("mean"))
+    people = all_places(spark, base_dir).select("place_id", F.col("admin").alias("province"), F.col("population_proper").alias("people"))
+    weighted = daily.where(F.col("mean").isNotNull()).join(people, "place_id").groupBy("province", "date").agg(
+        *[
+            (F.sum(F.greatest(degrees, F.lit(0.0)) * F.col("people")) / F.sum("people")).alias(name)
+            for name, degrees in (("heating", base - F.col("mean")), ("cooling", F.col("mean") - base))
+        ]
+    )
+    return weighted.groupBy("province", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("heating").alias("heating"), F.sum("cooling").alias("cooling")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityweather.functions.stats import exact_difference, exact_mean, lower_median
+from cityweather.operators.periods import daily_summaries, period_medians
 from cityweather.operators.runs import day_runs
 from cityweather.plans.daily import city_stats
 from cityweather.plans.inputs import urban_pairs
@@ -124,3 +125,8 @@ def cold_spells(spark: SparkSession, base_dir: str, below: float = -20.0, min_da
     cold = _city_daily(spark, base_dir).where(F.col("mean") < below)
     runs = day_runs(cold.select("city", "date", "mean"), "city", extra=[F.min("mean").alias("coldest")])
     return runs.where(F.col("days") >= min_days).select("city", "start_date", "end_date", "days", "coldest")
+
+
+def period_temperature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median temperature of every week, month and year, nationally and per city, from stored daily summaries."""
+    return period_medians(daily_summaries(urban_pairs(spark, base_dir)))

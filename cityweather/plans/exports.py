@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityweather.functions.stats import exact_mean, lower_median
 from cityweather.operators.summary import exact_mean_decimal
-from cityweather.plans.daily import city_stats, national_stats
+from cityweather.plans.daily import city_stats
 from cityweather.plans.inputs import urban_pairs
-from cityweather.session import new_run_dir
+from cityweather.session import new_run_dir, stored
 from cityweather.sources.sinks import read_csv_lines, write_json_records, write_partitioned_table, write_single_csv
 
 NATIONAL_SCHEMA = "median double, mean double, date date"
@@ -17,8 +17,8 @@ CITY_SCHEMA = "median double, mean double, date date, city string"
 LEVELED_SCHEMA = "level string, city string, date date, median double, mean double"
 
 
-def leveled_stats(pairs: DataFrame) -> DataFrame:
-    """National and city statistics in one table: level, city, date, median, mean.
+def leveled_stats(pairs: DataFrame, *more: Column) -> DataFrame:
+    """National and city statistics in one table: level, city, date, median, mean, and ``more`` named aggregates.
 
     Both come from one grouping-sets aggregate, so the pairs are computed once.
     """
@@ -28,8 +28,10 @@ def leveled_stats(pairs: DataFrame) -> DataFrame:
         lower_median("mean_temperature").alias("median"),
         exact_mean("mean_temperature").alias("mean"),
         F.when(national, "national").otherwise("city").alias("level"),
+        *more,
     )
-    return both.where((F.col("level") == "national") | F.col("city").isNotNull()).select("level", "city", "date", "median", "mean")
+    named = both.where((F.col("level") == "national") | F.col("city").isNotNull())
+    return named.select("level", "city", "date", "median", "mean", *both.columns[5:])
 
 
 def json_records(stats: DataFrame) -> DataFrame:
@@ -69,19 +71,8 @@ def stats_metric_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     Labels round the exact decimal statistic half away from zero, so they do
     not depend on the double representation of the mean.
     """
-    pairs = urban_pairs(spark, base_dir).where(F.col("date").isNotNull())
-    aggs = [
-        lower_median("mean_temperature").alias("median"),
-        exact_mean("mean_temperature").alias("mean"),
-        exact_mean_decimal("mean_temperature").alias("_mean_dec"),
-    ]
-    nat = pairs.groupBy("date").agg(*aggs).select(
-        F.lit("national").alias("level"), F.lit(None).cast("string").alias("city"), "date", "median", "mean", "_mean_dec"
-    )
-    cit = pairs.where(F.col("city").isNotNull()).groupBy("city", "date").agg(*aggs).select(
-        F.lit("city").alias("level"), "city", "date", "median", "mean", "_mean_dec"
-    )
-    both = nat.unionByName(cit)
+    pairs = urban_pairs(spark, base_dir)
+    both = leveled_stats(pairs, exact_mean_decimal("mean_temperature").alias("_mean_dec"))
     entries = F.array(
         F.struct(
             F.lit("median").alias("metric"),
@@ -109,8 +100,8 @@ def export_csv(national: DataFrame, cities: DataFrame, out_dir: str) -> tuple[st
 
 def stats_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish both tables as single ordered CSV files and read them back with line numbers."""
-    pairs = urban_pairs(spark, base_dir)
-    nat_path, city_path = export_csv(national_stats(pairs), city_stats(pairs), new_run_dir(spark, "csv-export"))
+    both = stored(leveled_stats(urban_pairs(spark, base_dir)), "leveled-stats")
+    nat_path, city_path = export_csv(both.where("level = 'national'"), both.where("level = 'city'"), new_run_dir(spark, "csv-export"))
     nat = read_csv_lines(spark, nat_path, NATIONAL_SCHEMA).select(
         F.lit("national").alias("file"), "line", "median", "mean", "date", F.lit(None).cast("string").alias("city")
     )

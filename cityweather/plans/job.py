@@ -93,9 +93,21 @@ def build_star_schema(places: DataFrame, observations: DataFrame, out_dir: str,
     also registered as a temporary view of that name.
     """
     spark = observations.sparkSession
+    paths = {}
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        paths[name] = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(paths[name])
+        table = spark.read.schema(df.schema).parquet(paths[name])
+        if register:
+            table.createOrReplaceTempView(name)
+        return table
+
     facts = typed_readings(observations, keep=("observed_at", "ingested_at", "revision"))
-    place_dim = classify_places(places).withColumnsRenamed({"lat": "latitude", "lng": "longitude"})
-    station_dim = observations.groupBy("climate_id").agg(
+    # the feed is read once; all that follows comes from the stored facts
+    facts = written("fact_reading", facts)
+    place_dim = written("dim_place", classify_places(places).withColumnsRenamed({"lat": "latitude", "lng": "longitude"}))
+    station_dim = facts.groupBy("climate_id").agg(
         F.count(F.lit(1)).alias("reports"),
         F.min("observed_at").alias("first_observed"),
         F.max("observed_at").alias("last_observed"),
@@ -113,20 +125,9 @@ def build_star_schema(places: DataFrame, observations: DataFrame, out_dir: str,
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    tables = {
-        "dim_place": place_dim,
-        "dim_station": station_dim,
-        "dim_date": date_dim,
-        "fact_reading": facts,
-        "bridge_place_station": bridge,
-    }
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-        if register:
-            spark.read.parquet(path).createOrReplaceTempView(name)
+    written("dim_station", station_dim)
+    written("dim_date", date_dim)
+    written("bridge_place_station", bridge)
     return paths
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import datetime as dt
 import math
 import random
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from cityweather.operators.models import ols3
-from cityweather.plans import areas, climate, daily, feed, stations
+from cityweather.plans import areas, cities, climate, daily, feed, stations
 from cityweather.plans.climate import cluster_cities
 from cityweather.plans.inputs import province_readings, urban_pairs
 
@@ -177,3 +179,22 @@ def test_forecast_beats_climatology_on_held_out_days(spark):
         F.count(F.lit(1)).alias("n"),
     ).first()
     assert row["n"] > 100 and row["model"] < row["clim"]
+
+
+def test_period_medians_within_rank(spark):
+    base = data_dir("odd")
+    values = {}
+    for r in urban_pairs(spark, base).where("date is not null and mean_temperature is not null").select("city", "date", "mean_temperature").collect():
+        starts = {"week": r.date - dt.timedelta(days=r.date.weekday()), "month": r.date.replace(day=1), "year": r.date.replace(month=1, day=1)}
+        for period, start in starts.items():
+            for key in [("national", None)] + ([("city", r.city)] if r.city is not None else []):
+                values.setdefault((*key, period, start), []).append(r.mean_temperature)
+    got = {(r.level, r.city, r.period, r.start_date): r for r in cities.period_temperature_medians(spark, base).collect()}
+    assert got.keys() == values.keys()
+    for key, seen in values.items():
+        seen.sort()
+        row, n = got[key], len(seen)
+        assert row.readings == n and row.median in seen
+        first, last = bisect.bisect_left(seen, row.median) + 1, bisect.bisect_right(seen, row.median)
+        middle, off = math.ceil(n / 2), math.ceil(0.01 * n)
+        assert first - off <= middle <= last + off, (key, n)
