@@ -36,6 +36,8 @@ from cityweather.operators.components import bipartite_components
 BANDS, BAND_HASHES = 42, 4
 #: rows of a key's block; a tile holds two blocks at most
 TILE_ROWS = 2000
+#: rows of set names and component ids, 32 bytes each, that may be broadcast
+BROADCAST_SETS = 1_000_000
 _FACTORS = np.random.default_rng(41).integers(1, 1 << 31, (BANDS * BAND_HASHES, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -277,8 +279,12 @@ def link_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         rest = stored(rest.where(apart).select("a", "b", "shared"), "ngram-rest")
         most *= 16
 
-    named = sets.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("node"))
-    named = named.join(labels, "node", "left").select(*same, F.coalesce("component_id", "node").alias("component_id"))
-    return sets.select("id", *same).join(named, same, "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+    # only sets that several texts have, or that are linked, give a text another id than its own
+    named = sets.where("n > 0").groupBy(*same).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("_texts")).where("node is not null")
+    named = named.join(labels, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
+    named = broadcast_if_small(named.where("_texts > 1 or component_id != node").select(*same, "component_id"), BROADCAST_SETS)
+    # texts without words would all meet in one task, and are linked with nothing
+    found = sets.where("n > 0").select("id", *same).join(named, same, "left").select("id", "n", F.coalesce("component_id", "id").alias("component_id"))
+    return found.union(sets.where("n = 0").select("id", "n", "id")).select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id"
     )

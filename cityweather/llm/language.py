@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityweather.llm.storage import stored
+from cityweather.llm.storage import broadcast_if_small, stored
 from cityweather.llm.text import LOWER, lean, text_chunks
 
 FEATURES = 1 << 12
@@ -35,6 +35,8 @@ FEATURES = 1 << 12
 EVIDENCE_PAIRS = 200
 #: records that a host's suffix, or a suffix's corpus, counts for in its prior
 PRIOR_RECORDS = 5.0
+#: hosts or suffixes whose counts may be broadcast, about 100 bytes each
+BROADCAST_COUNTS = 500_000
 #: nearer the other languages than halfway, as capitals and noise make a language's own texts less likely too
 FOREIGN = 2 / 3
 #: least prior of the unlisted languages together
@@ -172,6 +174,8 @@ def identify_language(records: DataFrame, id_column: str, languages: list[str])
         total = sum(left[1:], left[0]) + PRIOR_RECORDS
         return [(n + PRIOR_RECORDS * p) / total for n, p in zip(left, above, strict=True)]
 
+    # a common host or suffix must not gather its records in one task
+    by_suffix, by_host = (broadcast_if_small(counts, BROADCAST_COUNTS) for counts in (by_suffix, by_host))
     fused = scored.join(by_suffix, "suffix", "left").join(by_host, "host", "left")
     fused = fused.withColumn("_prior", F.array(*smoothed(F.col("suffix_n"), [F.lit(float(p)) for p in corpus])))
     fused = fused.withColumn("_prior", F.array(*smoothed(F.col("host_n"), [F.col("_prior")[i] for i in each])))

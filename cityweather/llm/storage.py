@@ -37,10 +37,10 @@ def with_run_offsets(df: DataFrame, run: str, start: str, size: str, by: tuple[s
 BROADCAST_ROWS = 4_000_000
 
 
-def broadcast_if_small(ids: DataFrame) -> DataFrame:
-    """Store a narrow table and mark it for a broadcast join if its size allows; else leave the join to shuffle."""
+def broadcast_if_small(ids: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store a narrow table and mark it for a broadcast join if it has at most ``rows`` rows; else leave the join to shuffle."""
     ids = stored(ids, "keys")
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    return F.broadcast(ids) if ids.count() <= rows else ids
 
 
 def schema_with(field: StructField, rest: str) -> StructType:
