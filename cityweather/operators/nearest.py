@@ -24,14 +24,21 @@ WIDEN = 4
 #: stations this much farther away than the nearest count as equally near, km
 SAME_DISTANCE_KM = 0.001
 
-_CUBE = ["cube_x", "cube_y", "cube_z"]
+CUBE = ["cube_x", "cube_y", "cube_z"]
 
 
-def _cube(lat: str, lng: str, edge: float) -> list[Column]:
+def space_cube(lat: str, lng: str, edge: float) -> list[Column]:
     """The cube that a position lies in, by its three numbers."""
     up, round_axis = F.radians(lat), F.radians(lng)
     point = [F.cos(up) * F.cos(round_axis), F.cos(up) * F.sin(round_axis), F.sin(up)]
-    return [F.floor(p * EARTH_RADIUS_KM / edge).cast("int").alias(name) for p, name in zip(point, _CUBE, strict=True)]
+    return [F.floor(p * EARTH_RADIUS_KM / edge).cast("int").alias(name) for p, name in zip(point, CUBE, strict=True)]
+
+
+def with_cubes_around(df: DataFrame) -> DataFrame:
+    """Every row once for its own cube and each of the 26 around it."""
+    for name in CUBE:
+        df = df.withColumn("_step", F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)]))).withColumn(name, F.col(name) + F.col("_step")).drop("_step")
+    return df
 
 
 def site_days(readings: DataFrame, *by: str) -> DataFrame:
@@ -56,14 +63,11 @@ def nearest_daily(places: DataFrame, readings: DataFrame) -> DataFrame:
     dates = [row["date"] for row in days.select("date").distinct().collect()]
     spots = places.where(has_position("latitude", "longitude")).select("latitude", "longitude").distinct()
     missing = stored(spots.withColumn("date", F.explode(F.lit(dates) if dates else F.array().cast("array<date>"))), "days-to-find")
-    around = F.sequence(F.lit(-1), F.lit(1))
 
     edge, found = FIRST_CUBE_KM, []
     while not missing.isEmpty():
-        looking = missing.select("latitude", "longitude").distinct().select("latitude", "longitude", *_cube("latitude", "longitude", edge))
-        for name in _CUBE:
-            looking = looking.withColumn("_step", F.explode(around)).withColumn(name, F.col(name) + F.col("_step")).drop("_step")
-        near = looking.join(sites.select("*", *_cube("site_lat", "site_lng", edge)), _CUBE).select(
+        looking = missing.select("latitude", "longitude").distinct().select("latitude", "longitude", *space_cube("latitude", "longitude", edge))
+        near = with_cubes_around(looking).join(sites.select("*", *space_cube("site_lat", "site_lng", edge)), CUBE).select(
             "latitude", "longitude", "site_lat", "site_lng", haversine_km("latitude", "longitude", "site_lat", "site_lng").alias("_km")
         )
         key = ["latitude", "longitude", "date"]

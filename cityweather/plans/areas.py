@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityweather.functions.geo import has_position
 from cityweather.functions.parse import strip_ws
 from cityweather.functions.stats import exact_mean, exact_sum, pearson_r
 from cityweather.operators.models import ols3, pairwise_correlations
 from cityweather.operators.spatial import bounded_broadcast, readings_by_levels
+from cityweather.operators.storms import find_snowstorms
 from cityweather.plans.inputs import all_places, place_pairs, province_readings, readings, urban_pairs
+from cityweather.session import new_run_dir
+from cityweather.sources.position_store import read_positioned, write_by_position
 from cityweather.sources.tables import read_provinces
 
 
@@ -183,3 +187,29 @@ def population_degree_days(spark: SparkSession, base_dir: str, base: float = 18.
     return weighted.groupBy("province", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("days"), F.sum("heating").alias("heating"), F.sum("cooling").alias("cooling")
     )
+
+
+def climate_grid(stored_readings: DataFrame) -> DataFrame:
+    """Monthly climate per one-degree tile, every station weighing the same however often it reports."""
+    measures = ["mean_temperature", "snow", "wind"]
+    tile = ["latitude", "longitude", "month"]
+    dated = stored_readings.where(has_position("latitude", "longitude") & F.col("date").isNotNull())
+    tiles = dated.select(
+        "climate_id", *[F.floor(axis).cast("int").alias(axis) for axis in tile[:2]], F.trunc("date", "month").alias("month"), *measures
+    )
+    per_station = tiles.groupBy(*tile, "climate_id").agg(F.count(F.lit(1)).alias("readings"), *[F.avg(m).alias(m) for m in measures])
+    return per_station.groupBy(*tile).agg(
+        F.sum("readings").alias("readings"), F.count("climate_id").alias("stations"), *[F.avg(m).alias(m) for m in measures]
+    )
+
+
+def monthly_climate_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the feed by position, then map its monthly climate in one-degree tiles."""
+    path = new_run_dir(spark, "readings-by-position")
+    write_by_position(readings(spark, base_dir), path)
+    return climate_grid(read_positioned(spark, path))
+
+
+def snowstorms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heavy snowfall close together in place and time, joined into storms."""
+    return find_snowstorms(readings(spark, base_dir), all_places(spark, base_dir))
