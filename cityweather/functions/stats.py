@@ -79,9 +79,9 @@ def pearson_r(x: Column | str, y: Column | str) -> Column:
 def celsius_label(c: Column | str) -> Column:
     """Two-decimal degree label such as ``-3.40 °C``; null stays null.
 
-    The value is rounded exactly in decimal, half away from zero.
+    The value, a decimal or a double by its shortest text, is rounded half away from zero.
     """
-    v = F.round(_name(c).cast("decimal(18,9)"), 2).cast("decimal(18,2)")
+    v = F.round(_name(c), 2).try_cast("decimal(38,2)")
     return F.when(v.isNotNull(), F.concat(v.cast("string"), F.lit(" °C")))
 
 

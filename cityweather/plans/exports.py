@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityweather.functions.stats import exact_mean, lower_median
+from cityweather.functions.stats import celsius_label, exact_mean, lower_median
 from cityweather.operators.summary import exact_mean_decimal
 from cityweather.plans.daily import city_stats
 from cityweather.plans.inputs import urban_pairs
@@ -60,11 +60,6 @@ def stats_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_json(leveled_stats(urban_pairs(spark, base_dir)), new_run_dir(spark, "json-export"))
 
 
-def _label(dec) -> F.Column:
-    rounded = F.round(dec, 2).cast("decimal(38,2)")
-    return F.when(rounded.isNotNull(), F.concat(rounded.cast("string"), F.lit(" °C")))
-
-
 def stats_metric_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each statistics row as two display entries (median, mean) with a degree label.
 
@@ -77,12 +72,12 @@ def stats_metric_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct(
             F.lit("median").alias("metric"),
             F.col("median").alias("value"),
-            _label(F.col("median").try_cast("decimal(38,10)")).alias("label"),
+            celsius_label(F.col("median").try_cast("decimal(38,10)")).alias("label"),
         ),
         F.struct(
             F.lit("mean").alias("metric"),
             F.col("mean").alias("value"),
-            F.coalesce(_label(F.col("_mean_dec")), _label(F.col("mean").try_cast("decimal(38,10)"))).alias("label"),
+            F.coalesce(celsius_label(F.col("_mean_dec")), celsius_label(F.col("mean").try_cast("decimal(38,10)"))).alias("label"),
         ),
     )
     return both.select("level", "city", "date", F.explode(entries).alias("e")).select(
