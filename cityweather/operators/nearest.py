@@ -3,24 +3,28 @@
 Nearest stations are searched in cubes of space: positions become points on the sphere in
 kilometres, which have no date line and no poles. A place first looks at the stations in its own and the 26 cubes
 around it. Everything outside lies farther away than one cube's edge, so a station within that distance is surely the
-nearest. Days for which none is found look again in cubes ``WIDEN`` times as large. Where
-stations are dense the cubes are small, and where they are large stations are few, so no
-place is compared with all stations.
+nearest. Days for which none is found look again in cubes ``WIDEN`` times as large. A place takes the daily readings of
+only its few nearest stations there; days on which none of these reports look at more of them. So
+the rows that are read grow with places and days, not with how many stations stand around a place.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityweather.functions.geo import EARTH_RADIUS_KM, grid_cell, has_position, haversine_km
+from cityweather.operators.spatial import bounded_broadcast
 from cityweather.session import stored
 
 #: edge of the first cubes, km
-FIRST_CUBE_KM = 25.0
+FIRST_CUBE_KM = 1.5625
 WIDEN = 4
+#: how many of its nearest stations a place asks first, and how many times as many when these leave days open
+FIRST_SITES = 8
+MORE_SITES = 8
 #: stations this much farther away than the nearest count as equally near, km
 SAME_DISTANCE_KM = 0.001
 
@@ -50,6 +54,28 @@ def site_days(readings: DataFrame, *by: str) -> DataFrame:
     return usable.groupBy(*by, "latitude", "longitude", "date").agg(F.count(F.lit(1)).alias("readings"), F.sum("mean_temperature").alias("total"))
 
 
+def nearest_sites(spots: DataFrame, sites: DataFrame, edge: float, most: int) -> DataFrame:
+    """The ``most`` nearest sites of each spot, among those nearer than ``edge``.
+
+    Output: latitude, longitude, site_lat, site_lng, _km, whether the spot has more sites there, and reach_km: every
+    site nearer than that is listed.
+    """
+    looking = spots.select("latitude", "longitude", *space_cube("latitude", "longitude", edge))
+    near = with_cubes_around(looking).join(sites.select("*", *space_cube("site_lat", "site_lng", edge)), CUBE).select(
+        "latitude", "longitude", "site_lat", "site_lng", haversine_km("latitude", "longitude", "site_lat", "site_lng").alias("_km")
+    )
+    reach = math.inf
+    if edge < 2 * EARTH_RADIUS_KM:
+        # the straight line to any station outside the cubes is longer than an edge
+        reach = 2 * EARTH_RADIUS_KM * math.asin(edge / (2 * EARTH_RADIUS_KM))
+        near = near.where(F.col("_km") < reach)
+    spot = Window.partitionBy("latitude", "longitude")
+    ranked = near.withColumn("_rank", F.row_number().over(spot.orderBy("_km", "site_lat", "site_lng"))).where(F.col("_rank") <= most + 1)
+    beyond = F.min(F.when(F.col("_rank") > most, F.col("_km"))).over(spot)
+    listed = ranked.withColumns({"more": beyond.isNotNull(), "reach_km": F.coalesce(beyond, F.lit(reach))})
+    return listed.where(F.col("_rank") <= most).drop("_rank")
+
+
 def nearest_daily(places: DataFrame, readings: DataFrame) -> DataFrame:
     """For every position of ``places`` and every day with a reading anywhere: the readings nearest to it.
 
@@ -57,32 +83,32 @@ def nearest_daily(places: DataFrame, readings: DataFrame) -> DataFrame:
     temperature (readings, mean) of all that lie at most ``SAME_DISTANCE_KM`` farther away.
     """
     days = stored(site_days(readings), "site-days")
-    sites = days.select(F.col("latitude").alias("site_lat"), F.col("longitude").alias("site_lng")).distinct()
+    sites = stored(days.select(F.col("latitude").alias("site_lat"), F.col("longitude").alias("site_lng")).distinct(), "sites")
     at_site = days.withColumnsRenamed({"latitude": "site_lat", "longitude": "site_lng"})
     # one value per calendar day
     dates = [row["date"] for row in days.select("date").distinct().collect()]
     spots = places.where(has_position("latitude", "longitude")).select("latitude", "longitude").distinct()
     missing = stored(spots.withColumn("date", F.explode(F.lit(dates) if dates else F.array().cast("array<date>"))), "days-to-find")
 
-    edge, found = FIRST_CUBE_KM, []
+    spot, key = ["latitude", "longitude"], ["latitude", "longitude", "date"]
+    edge, most, looking, found = FIRST_CUBE_KM, FIRST_SITES, missing, []
     while not missing.isEmpty():
-        looking = missing.select("latitude", "longitude").distinct().select("latitude", "longitude", *space_cube("latitude", "longitude", edge))
-        near = with_cubes_around(looking).join(sites.select("*", *space_cube("site_lat", "site_lng", edge)), CUBE).select(
-            "latitude", "longitude", "site_lat", "site_lng", haversine_km("latitude", "longitude", "site_lat", "site_lng").alias("_km")
-        )
-        key = ["latitude", "longitude", "date"]
-        daily = near.join(at_site, ["site_lat", "site_lng"]).join(missing, key, "left_semi")
-        nearest = daily.groupBy(*key).agg(F.min("_km").alias("distance_km"))
-        # the straight line to any station outside the cubes is longer than an edge
-        sure = F.lit(2 * EARTH_RADIUS_KM) * F.sin((F.col("distance_km") + SAME_DISTANCE_KM) / (2 * EARTH_RADIUS_KM)) < edge
-        nearest = nearest.where(sure) if edge < 2 * EARTH_RADIUS_KM else nearest
-        equal = daily.join(nearest, key).where(F.col("_km") <= F.col("distance_km") + SAME_DISTANCE_KM)
+        near = stored(nearest_sites(looking.select(*spot).distinct(), sites, edge, most), "nearest-sites")
+        daily = at_site.join(bounded_broadcast(near), ["site_lat", "site_lng"]).join(looking, key, "left_semi")
+        nearest = daily.withColumn("distance_km", F.min("_km").over(Window.partitionBy(*key)))
+        # stations beyond the reach may be as near
+        last = F.col("distance_km") + SAME_DISTANCE_KM
+        equal = nearest.where((last < F.col("reach_km")) & (F.col("_km") <= last))
         part = equal.groupBy(*key).agg(
             F.min("distance_km").alias("distance_km"), F.sum("readings").alias("readings"), (F.sum("total") / F.sum("readings")).alias("mean")
         )
         found.append(stored(part, "nearest-stations"))
-        missing = stored(missing.join(found[-1], key, "left_anti"), "days-to-find")
-        edge *= WIDEN
+        if not found[-1].isEmpty():
+            missing = stored(missing.join(found[-1], key, "left_anti"), "days-to-find")
+        looking = missing.join(near.where("more").select(*spot).distinct(), spot, "left_semi")
+        most *= MORE_SITES
+        if looking.isEmpty():
+            edge, most, looking = edge * WIDEN, FIRST_SITES, missing
     if not found:
         return missing.select("*", *[F.lit(None).cast(t).alias(n) for n, t in (("distance_km", "double"), ("readings", "bigint"), ("mean", "double"))])
     result = found[0]

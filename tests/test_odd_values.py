@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cityweather.functions import parse_date_text
 from cityweather.functions.stats import exact_difference, exact_mean, exact_sum
 from cityweather.operators.editions import answer_from_editions, daily_editions
-from cityweather.operators.nearest import nearest_daily, neighbour_comparison
+from cityweather.operators.nearest import nearest_daily, nearest_sites, neighbour_comparison
 from cityweather.operators.spatial import match_places
 from cityweather.operators.summary import stats_from_histogram, value_histogram
 from cityweather.plans.ingest import read_observations_csv, read_places_csv
@@ -79,6 +79,18 @@ def test_nearest_stations_however_far(spark):
     assert nearest_daily(places, _readings(spark, [])).count() == 0
 
 
+def test_a_place_reads_only_its_nearest_stations(spark):
+    # 60 stations within 6 km; the nearest 50 are silent on the second day, all but the farthest on the third
+    lats = [round(10 + i * 0.001, 3) for i in range(1, 61)]
+    days = [DAY + dt.timedelta(days=i) for i in range(3)]
+    rows = [("s", lat, 20.0, day, float(i)) for i, lat in enumerate(lats) for day, first in zip(days, (0, 50, 59), strict=True) if i >= first]
+    place = spark.createDataFrame([(10.0, 20.0)], "latitude double, longitude double")
+    assert sorted((r.date, r.readings, r.mean) for r in nearest_daily(place, _readings(spark, rows)).collect()) == [(days[0], 1, 0.0), (days[1], 1, 50.0), (days[2], 1, 59.0)]
+    sites = spark.createDataFrame([(lat, 20.0) for lat in lats], "site_lat double, site_lng double")
+    near = nearest_sites(place, sites, 25.0, 8).collect()
+    assert sorted(r.site_lat for r in near) == lats[:8] and all(r.more and 0.99 < r.reach_km < 1.01 for r in near)
+
+
 def test_a_station_is_no_neighbour_of_itself(spark):
     rows = [("a", 50.0, 5.0, DAY, 1.0), ("a", 50.0, 5.0, DAY, 3.0), ("a", 50.1, 5.0, DAY, 9.0), ("b", 50.1, 5.1, DAY, 6.0), ("c", 51.0, 5.0, DAY, 0.0)]
     got = {(r.climate_id, r.latitude): (r.temperature, r.neighbours, r.neighbour_mean, r.deviation) for r in neighbour_comparison(_readings(spark, rows)).collect()}
