@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityweather.functions.parse import strip_ws, utc_day
+from cityweather.operators.area_stats import area_mean_median
 from cityweather.operators.observations import normalize_observations as _normalize
 from cityweather.operators.places import classify_places as _classify
 from cityweather.operators.places import urban_places as _urban
 from cityweather.operators.spatial import bounded_broadcast, match_places, match_within_radius
 from cityweather.operators.summary import approx_median, mean_median
-from cityweather.plans.inputs import all_places, place_pairs, readings, urban, urban_pairs
+from cityweather.plans.inputs import all_places, readings, urban, urban_pairs
 from cityweather.sources.tables import read_observations, read_places, read_provinces
 
 PAIR_COLUMNS = ["place_id", "city", "report_id", "date", "mean_temperature"]
@@ -101,16 +102,14 @@ def city_daily_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def urban_rural_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily statistics of readings near urban places and, apart, near rural places."""
-    pairs = place_pairs(spark, base_dir, ("place_id", "urban")).withColumn(
-        "settlement", F.when(F.col("urban"), "urban").otherwise("rural")
-    )
-    return mean_median(pairs, ["settlement", "date"]).select("settlement", "date", "mean", "median")
+    places = all_places(spark, base_dir).withColumn("settlement", F.when(F.col("urban"), "urban").otherwise("rural"))
+    return area_mean_median(places, readings(spark, base_dir), ["settlement"]).select("settlement", "date", "mean", "median")
 
 
 def province_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily statistics per province over readings matched to any of its places."""
-    pairs = place_pairs(spark, base_dir, ("place_id", "admin")).withColumnRenamed("admin", "province")
-    return mean_median(pairs, ["province", "date"]).select("province", "date", "mean", "median")
+    places = all_places(spark, base_dir).withColumnRenamed("admin", "province").where(F.col("province").isNotNull())
+    return area_mean_median(places, readings(spark, base_dir), ["province"]).select("province", "date", "mean", "median")
 
 
 def province_city_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
