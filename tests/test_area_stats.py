@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import as_bag
-from cityweather.operators.area_stats import area_covers, area_mean_median, area_sums, mean, total
+from cityweather.operators.area_stats import area_counts, area_covers, area_mean_median, area_sums, leveled_mean_median, mean, total
 from cityweather.operators.spatial import match_places, readings_by_area
-from cityweather.operators.summary import mean_median
+from cityweather.operators.summary import mean_median, value_histogram
+from cityweather.plans.exports import leveled_stats
 from test_spatial import synthetic
 
 DAY = dt.date(2021, 3, 4)
@@ -37,3 +38,11 @@ def test_places_of_one_cell_are_summed_once(spark):
     places = spark.createDataFrame([(f"P{i}", 50.0 + i / 10_000, 8.0) for i in range(300)] + [("far", 60.0, 8.0)], "city string, latitude double, longitude double")
     areas, covers = area_covers(places, ["city"])
     assert areas.count() == 301 and covers.count() == 18
+
+
+def test_counts_and_levels_equal_those_over_pairs(spark):
+    places, readings = _inputs(spark)
+    pairs = match_places(places, readings)
+    for area in ([], ["city"]):
+        assert as_bag(area_counts(places, readings, area).collect()) == as_bag(value_histogram(pairs, [*area, "date"]).collect())
+    assert as_bag(leveled_mean_median(places, readings).collect()) == as_bag(leveled_stats(pairs).collect())
