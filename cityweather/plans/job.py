@@ -2,8 +2,7 @@
 
 The job reads places and the feed, matches readings to urban places, and
 writes the national and city daily tables. Both tables come from one
-grouping-sets aggregate over one join, so the feed is scanned and matched
-once; the small aggregated result is persisted across the two writes.
+count of values per cell, so the feed is scanned once; the small aggregated result is persisted across the two writes.
 """
 
 from __future__ import annotations
@@ -12,10 +11,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityweather.operators.area_stats import leveled_mean_median
 from cityweather.operators.observations import typed_readings
 from cityweather.operators.places import classify_places, urban_places
 from cityweather.operators.spatial import match_places
-from cityweather.plans.exports import CITY_SCHEMA, NATIONAL_SCHEMA, export_csv, leveled_stats
+from cityweather.plans.exports import CITY_SCHEMA, NATIONAL_SCHEMA, export_csv
 from cityweather.plans.ingest import read_observations_csv, read_places_csv
 from cityweather.session import new_run_dir, stored
 from cityweather.sources.csv_ingest import CSV_TEXT_OPTIONS
@@ -32,11 +32,10 @@ def run_daily_stats(
     The matched pairs are registered as the temporary view ``view_name``.
     Returns the two table paths.
     """
-    pairs = match_places(urban_places(places), typed_readings(observations)).select(
-        "place_id", "city", "report_id", "climate_id", "date", "mean_temperature"
-    )
+    cities, feed = urban_places(places), typed_readings(observations)
+    pairs = match_places(cities, feed).select("place_id", "city", "report_id", "climate_id", "date", "mean_temperature")
     pairs.createOrReplaceTempView(view_name)
-    both = leveled_stats(pairs).persist(StorageLevel.MEMORY_AND_DISK)
+    both = leveled_mean_median(cities, feed).persist(StorageLevel.MEMORY_AND_DISK)
     nat_path, city_path = f"{out_dir}/national", f"{out_dir}/city"
     try:
         both.where("level = 'national'").select("median", "mean", "date").write.mode("overwrite").parquet(nat_path)
@@ -52,8 +51,8 @@ def run_daily_stats_csv(spark: SparkSession, place_files: str | list[str], feed_
     Columns are found by header name in any case. A missing column that the statistics need
     raises an error. Returns the two output folders.
     """
-    pairs = match_places(urban_places(read_places_csv(spark, place_files)), typed_readings(read_observations_csv(spark, feed_files)))
-    both = stored(leveled_stats(pairs), "daily-stats")
+    cities, feed = urban_places(read_places_csv(spark, place_files)), typed_readings(read_observations_csv(spark, feed_files))
+    both = stored(leveled_mean_median(cities, feed), "daily-stats")
     return export_csv(both.where("level = 'national'"), both.where("level = 'city'"), out_dir)
 
 
