@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from cityweather.operators.models import ols3
+from cityweather.operators.models import moments, ols3, pairwise_correlations
 from cityweather.plans import areas, cities, climate, daily, feed, stations
 from cityweather.plans.climate import cluster_cities
 from cityweather.plans.inputs import province_readings, urban_pairs
@@ -136,6 +136,18 @@ def test_ols_matches_numpy(spark):
         assert row["r2"] == pytest.approx(r2, rel=1e-9) and row["n"] == 200
 
 
+def test_correlations_from_few_rows_per_part(spark):
+    rows = [("a", i % 7, None if i % 5 == 0 else i * 37 % 101 / 10, i * 53 % 89 / 10 + i % 7, 0.1) for i in range(700)]
+    df = spark.createDataFrame(rows, "g string, part int, x double, y double, flat double")
+    parts = moments(df, ["g", "part"], ["x", "y", "flat"])
+    # each part is one row with x and one without, however many rows it had
+    assert parts.count() == 14
+    got = {(r["x"], r["y"]): (r["n"], r["r"]) for r in pairwise_correlations(parts, "g", ["x", "y", "flat"]).collect()}
+    both = np.array([r[2:4] for r in rows if r[2] is not None])
+    assert got.pop(("x", "y")) == (560, pytest.approx(np.corrcoef(both.T)[0, 1], rel=1e-9))
+    assert got == {("x", "flat"): (560, None), ("y", "flat"): (700, None)}
+
+
 def test_humidity_regression_runs_on_provinces(spark):
     got = areas.humidity_regression(spark, data_dir("sf0.01")).collect()
     assert got and all(r["n"] > 4 and r["r2"] is not None for r in got)
