@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from cityweather.operators.models import moments, ols3, pairwise_correlations
+from cityweather.operators.models import least_squares, moments, ols3, pairwise_correlations
 from cityweather.plans import areas, cities, climate, daily, feed, stations
 from cityweather.plans.climate import cluster_cities
 from cityweather.plans.inputs import province_readings, urban_pairs
@@ -148,6 +148,15 @@ def test_correlations_from_few_rows_per_part(spark):
     assert got == {("x", "flat"): (560, None), ("y", "flat"): (700, None)}
 
 
+def test_least_squares_from_parts_equals_that_of_all_rows(spark):
+    rows = [("a", i % 9, 3.0 + i % 7 - 2 * (i * 31 % 11) + i * 17 % 13, i % 7 + 0.5, i * 31 % 11 + 0.1, i * 53 % 19 - 9.0) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, part int, y double, x1 double, x2 double, x3 double")
+    xs = ("x1", "x2", "x3")
+    [whole] = ols3(df, "g", "y", xs).collect()
+    [merged] = least_squares(moments(df, ["g", "part"], ["y", *xs]), "g", "y", xs).collect()
+    assert tuple(merged)[1:] == pytest.approx(tuple(whole)[1:], rel=1e-9)
+
+
 def test_humidity_regression_runs_on_provinces(spark):
     got = areas.humidity_regression(spark, data_dir("sf0.01")).collect()
     assert got and all(r["n"] > 4 and r["r2"] is not None for r in got)
