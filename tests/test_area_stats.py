@@ -10,6 +10,7 @@ from compare import as_bag
 from cityweather.operators.area_stats import area_counts, area_covers, area_mean_median, area_sums, leveled_mean_median, mean, total
 from cityweather.operators.spatial import match_places, readings_by_area
 from cityweather.operators.summary import mean_median, value_histogram
+from cityweather.plans.climate import city_profiles
 from cityweather.plans.exports import leveled_stats
 from test_spatial import synthetic
 
@@ -46,3 +47,21 @@ def test_counts_and_levels_equal_those_over_pairs(spark):
     for area in ([], ["city"]):
         assert as_bag(area_counts(places, readings, area).collect()) == as_bag(value_histogram(pairs, [*area, "date"]).collect())
     assert as_bag(leveled_mean_median(places, readings).collect()) == as_bag(leveled_stats(pairs).collect())
+
+
+def test_city_profiles_equal_those_over_pairs(spark):
+    places, readings = _inputs(spark)
+    month = F.pmod("report_id", F.lit(3)).cast("int")
+    readings = readings.withColumns({"date": F.add_months(F.lit(DAY), month), "snow": F.pmod("report_id", F.lit(13)) / 10, "wind": F.lit(None).cast("double")})
+    places = places.unionByName(places.limit(1).withColumn("city", F.lit(None).cast("string")))
+    got = city_profiles(places, readings).select("city", "t03", "s04", "t12", "year_t", "year_s", "year_w", "w05", "months")
+    pairs = match_places(places, readings).where(F.col("city").isNotNull())
+
+    def in_month(name, m):
+        return F.avg(F.when(F.month("date") == m, F.col(name)))
+
+    expected = pairs.groupBy("city").agg(
+        in_month("mean_temperature", 3), in_month("snow", 4), F.avg("mean_temperature"), F.avg("mean_temperature"), F.avg("snow"),
+        F.lit(None).cast("double"), F.lit(0.0), F.count_distinct(F.month("date")),
+    )
+    assert as_bag(got.collect()) == as_bag(expected.collect())
