@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from cityweather.operators.curation import UpsertTable, latest_versions
 from cityweather.plans.daily import city_stats, national_stats
-from cityweather.plans.feed import reading_upsert_rows
+from cityweather.plans.feed import reading_upsert, reading_upsert_rows
 from cityweather.plans.inputs import urban_pairs
-from cityweather.sources.tables import read_observations, read_places
+from cityweather.sources.tables import OBSERVATION_COLUMNS, read_observations, read_places
 from cityweather.streaming.incremental import IncrementalDailyStats
 from cityweather.streaming.late_cutoff import city_cutoff_result, late_rows, start_city_cutoff_stream
 from cityweather.streaming.national import national_stream_result, start_national_stream
@@ -45,6 +45,16 @@ def _files(root):
     return {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
 
 
+def test_the_curated_table_is_read_without_a_shuffle(spark, scratch):
+    row = "1L report_id, 'A' climate_id, '2021-3-4' local_date, timestamp'2021-03-04' observed_at, timestamp'2021-03-05' ingested_at"
+    feed = spark.sql(f"SELECT {row}, revision, string(revision) mean_temperature FROM VALUES (0), (2), (1) t(revision)")
+    raw = [F.col(c).cast(t).alias(c) if c in feed.columns else F.lit(None).cast(t).alias(c) for c, t in OBSERVATION_COLUMNS.items()]
+    feed.select(raw).write.parquet(f"{scratch}/observations.parquet")
+    table = reading_upsert(spark, scratch)
+    assert [(r.revision, r.mean_temperature) for r in table.collect()] == [(2, 2.0)]
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_batch_leaves_other_months_as_they_are(spark, scratch):
     obs = read_observations(spark, data_dir("odd"))
     march = obs.where("month(observed_at) = 3").withColumns({"revision": F.lit(9), "station_name": F.lit("new")})
