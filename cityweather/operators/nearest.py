@@ -29,6 +29,7 @@ MORE_SITES = 8
 SAME_DISTANCE_KM = 0.001
 
 CUBE = ["cube_x", "cube_y", "cube_z"]
+DAY_CELL = ["date", "cell_lat", "cell_lng"]
 
 
 def space_cube(lat: str, lng: str, edge: float) -> list[Column]:
@@ -117,27 +118,32 @@ def nearest_daily(places: DataFrame, readings: DataFrame) -> DataFrame:
     return result
 
 
+def sums_around(stations: DataFrame, by: list[str], n: str, total: str) -> DataFrame:
+    """Per day and cell (and ``by``): the number of stations on the cell and the eight around it, and the sum of their temperatures."""
+    sums = stations.groupBy(*by, *DAY_CELL).agg(F.count(F.lit(1)).alias(n), F.sum("temperature").alias(total))
+    for name in DAY_CELL[1:]:
+        sums = sums.withColumn(name, F.explode(F.array(*[F.col(name) + step for step in (-1, 0, 1)])))
+    return sums.groupBy(*by, *DAY_CELL).agg(F.sum(n).alias(n), F.sum(total).alias(total))
+
+
 def neighbour_comparison(readings: DataFrame) -> DataFrame:
     """Each station's daily temperature beside the mean of the stations on its own and the eight cells around.
 
     No pairs are formed. Every cell's daily sum is added to the nine cells it is near, and the same is done for each
-    station alone; the difference is what the other stations add. A crowded cell is one sum, however many stations it holds.
+    station alone; the difference is what the other stations add. A crowded cell is one sum, however many stations it holds. A station
+    that reports from one position on a day adds just its own temperature there.
     Output: climate_id, latitude, longitude, date, temperature, neighbours, neighbour_mean and deviation.
     """
     stations = site_days(readings, "climate_id").select(
         "climate_id", "latitude", "longitude", "date", (F.col("total") / F.col("readings")).alias("temperature"),
         grid_cell("latitude").alias("cell_lat"), grid_cell("longitude").alias("cell_lng"),
     )
-    stations = stored(stations.where(F.col("climate_id").isNotNull()), "station-days")
-    cell = ["date", "cell_lat", "cell_lng"]
-
-    def around(by: list[str], n: str, total: str) -> DataFrame:
-        sums = stations.groupBy(*by, *cell).agg(F.count(F.lit(1)).alias(n), F.sum("temperature").alias(total))
-        for name in cell[1:]:
-            sums = sums.withColumn(name, F.explode(F.array(*[F.col(name) + step for step in (-1, 0, 1)])))
-        return sums.groupBy(*by, *cell).agg(F.sum(n).alias(n), F.sum(total).alias(total))
-
-    both = stations.join(around([], "_all", "_sum"), cell).join(around(["climate_id"], "_own", "_own_sum"), ["climate_id", *cell])
+    sites = F.count(F.lit(1)).over(Window.partitionBy("climate_id", "date"))
+    stations = stored(stations.where(F.col("climate_id").isNotNull()).withColumn("_sites", sites), "station-days")
+    alone = stations.where("_sites = 1").withColumns({"_own": F.lit(1).cast("bigint"), "_own_sum": F.col("temperature")})
+    moved = stations.where("_sites > 1")
+    moved = moved.join(sums_around(moved, ["climate_id"], "_own", "_own_sum"), ["climate_id", *DAY_CELL])
+    both = alone.unionByName(moved).join(sums_around(stations, [], "_all", "_sum"), DAY_CELL)
     neighbours = F.col("_all") - F.col("_own")
     mean = (F.col("_sum") - F.col("_own_sum")) / neighbours
     return both.where(neighbours > 0).select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cityweather.functions import parse_date_text
 from cityweather.functions.stats import exact_difference, exact_mean, exact_sum
 from cityweather.operators.editions import answer_from_editions, daily_editions
+from cityweather.operators import nearest
 from cityweather.operators.nearest import nearest_daily, nearest_sites, neighbour_comparison
 from cityweather.operators.spatial import match_places
 from cityweather.operators.summary import stats_from_histogram, value_histogram
@@ -97,6 +98,20 @@ def test_a_station_is_no_neighbour_of_itself(spark):
     assert got == {("a", 50.0): (2.0, 1, 6.0, -4.0), ("a", 50.1): (9.0, 1, 6.0, 3.0), ("b", 50.1): (6.0, 2, 5.5, 0.5)}
 
 
+def test_only_stations_that_moved_are_summed_one_by_one(spark, monkeypatch):
+    summed, sums_around = [], nearest.sums_around
+
+    def seen(stations, by, *names):
+        summed.append((by, sorted(r.climate_id for r in stations.collect())))
+        return sums_around(stations, by, *names)
+
+    monkeypatch.setattr(nearest, "sums_around", seen)
+    rows = [("still", 50.0, 5.0, DAY, 1.0), ("still", 50.0, 5.0, DAY, 3.0), ("moved", 50.1, 5.0, DAY, 9.0), ("moved", 50.0, 5.1, DAY, 7.0)]
+    got = {(r.climate_id, r.latitude): (r.neighbours, r.neighbour_mean) for r in neighbour_comparison(_readings(spark, rows)).collect()}
+    assert got == {("still", 50.0): (2, 8.0), ("moved", 50.1): (1, 2.0), ("moved", 50.0): (1, 2.0)}
+    assert summed == [(["climate_id"], ["moved", "moved"]), ([], ["moved", "moved", "still"])]
+
+
 def test_lookups_see_only_what_had_arrived(spark):
     at = lambda day, hour=0: dt.datetime(2022, 1, day, hour)
     pairs = spark.createDataFrame(
