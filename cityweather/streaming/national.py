@@ -31,6 +31,7 @@ def start_national_stream(
     checkpoint_dir: str,
     output_dir: str,
     available_now: bool = True,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the present files are consumed."""
     cells = urban_places(places)
@@ -45,7 +46,7 @@ def start_national_stream(
         changed = counts.where(F.col("month").isin({d["month"] for d in days}) & F.col("date").isin([d["date"] for d in days]))
         stats_from_histogram(changed, ["date"]).write.mode("overwrite").parquet(f"{output_dir}/stats/batch_id={batch_id}")
 
-    writer = read_feed_stream(spark, source_dir).writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
+    writer = read_feed_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

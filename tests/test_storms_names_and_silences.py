@@ -143,6 +143,18 @@ def test_silences_are_raised_closed_and_kept_over_a_restart(spark, scratch):
     assert got == {("gap", second(0), second(73)), ("quiet", second(0), second(80)), ("busy", second(73), second(145, 1)), ("edge", second(73), None), ("gap", second(73), None)}
 
 
+def test_a_delivery_of_several_files_is_one_batch(spark, scratch):
+    def hour(h):
+        return dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+
+    # the later report lies in the first file
+    write_feed(spark, f"{scratch}/feed/a", [("A", hour(100)), ("B", hour(100))])
+    write_feed(spark, f"{scratch}/feed/b", [("A", hour(0)), ("A", hour(50)), ("B", hour(0))])
+    start_silence_stream(spark, f"{scratch}/feed", f"{scratch}/state", f"{scratch}/alerts", files_per_batch=None).awaitTermination()
+    got = [(r.climate_id, r.silent_since.timestamp(), r.resumed_at.timestamp()) for r in silences(spark, f"{scratch}/alerts").collect()]
+    assert got == [("B", hour(0).timestamp(), hour(100).timestamp())]
+
+
 def test_a_region_reads_few_of_the_stored_rows(spark, scratch):
     rnd = random.Random(2)
     rows = [(i, f"S{i % 500}", rnd.uniform(42, 80), rnd.uniform(-140, -52), DAY, 1.0, None, None) for i in range(20_000)]
