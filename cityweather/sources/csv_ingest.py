@@ -7,8 +7,8 @@ header of their file, so no column is ever taken by position. The driver
 sees each different header once, not the files.
 
 Quoted fields may hold commas, doubled quotes and line breaks, which read as ``\\n`` however they are written. A file with line
-breaks in fields can't be split, so each file is one task; pass ``line_breaks=False`` for
-large files without them.
+breaks in fields can't be split, so it is one task. The pass that finds the headers also finds these files, and all others
+are read in parts. ``line_breaks=False`` says that there are none.
 """
 
 from __future__ import annotations
@@ -27,11 +27,13 @@ CSV_TEXT_OPTIONS = {
 
 
 def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The first line of every file: file and header."""
+    """The first line of every file, and whether fields may hold line breaks: file, header and breaks."""
     # within a block of a file, ids follow the order of lines
     place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
-    return lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    # a field that goes on in the next line leaves its quote open
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.bool_or(quotes % 2 == 1).alias("breaks"))
 
 
 def _places(header: str, columns: dict[str, str], names: dict[str, str]) -> dict[str, int | None]:
@@ -62,7 +64,7 @@ def read_csv_by_header(
     paths = [paths] if isinstance(paths, str) else list(paths)
     headers = file_headers(spark, paths)
     # one row per different header, however many files share it
-    known = headers.groupBy("header").agg(F.min("file").alias("file")).orderBy("header").collect()
+    known = headers.groupBy("header").agg(F.min("file").alias("file"), F.bool_or("breaks").alias("breaks")).orderBy("header").collect()
     if not known:
         return spark.createDataFrame([], ", ".join(f"`{c}` {kind}" for c, kind in columns.items()))
     places = [_places(row["header"], columns, names or {}) for row in known]
@@ -72,7 +74,14 @@ def read_csv_by_header(
             raise ValueError(f"{row['file']} has no column {', '.join(missing)}")
     width = max(len(next(csv.reader([row["header"]]), [])) for row in known)
     reader = spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
-    rows = reader.options(header="true", enforceSchema="true", multiLine=str(line_breaks).lower(), **CSV_TEXT_OPTIONS).csv(paths)
+    reader = reader.options(header="true", enforceSchema="true", **CSV_TEXT_OPTIONS)
+    file = F.col("_metadata.file_path")
+    whole = []
+    if line_breaks and any(row["breaks"] for row in known):
+        whole = [row["file"] for row in headers.where("breaks").select("file").collect()]
+    rows = reader.csv(paths).where(~file.isin(whole)).withColumn("_file", file)
+    if whole:
+        rows = rows.unionByName(reader.option("multiLine", "true").csv(paths).where(file.isin(whole)).withColumn("_file", file))
 
     def bound(column: str):
         at = [place[column] for place in places]
@@ -86,5 +95,6 @@ def read_csv_by_header(
     if len(known) > 1:
         layout = F.create_map(*[F.lit(x) for i, row in enumerate(known) for x in (row["header"], i)])
         layouts = headers.select(F.col("file").alias("_file"), layout[F.col("header")].alias("_layout"))
-        rows = rows.withColumn("_file", F.col("_metadata.file_path")).join(layouts, "_file")
+        # one short row per file
+        rows = rows.join(F.broadcast(layouts), "_file")
     return rows.select(*[bound(c).try_cast(kind).alias(c) for c, kind in columns.items()])

@@ -39,6 +39,23 @@ def test_csv_by_header_binds_names_not_positions(spark, scratch):
     assert rows == [(1, "Alpha ", -3.5), (2, "Comma, Town", None), (3, "Île-d’Été", 7.25), (4, None, None)]
 
 
+def test_only_csv_files_with_line_breaks_in_fields_stay_whole(spark, scratch):
+    # made-up drops: the second has a line break in a field, and their columns differ in order
+    os.makedirs(f"{scratch}/drop a")
+    write(f"{scratch}/drop a/long.csv", "id,name\r\n" + "".join(f'{i},"say ""{i}"", twice"\r\n' for i in range(5000)))
+    write(f"{scratch}/drop a/broken.csv", 'name,id\r\n"two\r\nlines",5000\r\nlast,5001\r\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = read_csv_by_header(spark, f"{scratch}/drop a", {"id": "bigint", "name": "string"}, ("id", "name"))
+        tasks = dict(got.groupBy(F.spark_partition_id()).count().collect())
+        rows = {tuple(r) for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sum(tasks.values()) == 5002 and max(tasks.values()) < 1000
+    assert rows == {(i, f'say "{i}", twice') for i in range(5000)} | {(5000, "two\nlines"), (5001, "last")}
+
+
 def test_single_ordered_csv_files_and_overwrite(spark, scratch):
     base = data_dir("odd")
     pairs = urban_pairs(spark, base)
