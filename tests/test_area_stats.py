@@ -12,6 +12,7 @@ from cityweather.operators.spatial import match_places, readings_by_area
 from cityweather.operators.summary import mean_median, value_histogram
 from cityweather.plans.climate import city_profiles
 from cityweather.plans.exports import leveled_stats
+from cityweather.plans.lookup import published_tables
 from test_spatial import synthetic
 
 DAY = dt.date(2021, 3, 4)
@@ -65,3 +66,12 @@ def test_city_profiles_equal_those_over_pairs(spark):
         F.lit(None).cast("double"), F.lit(0.0), F.count_distinct(F.month("date")),
     )
     assert as_bag(got.collect()) == as_bag(expected.collect())
+
+
+def test_published_tables_equal_those_over_pairs(spark):
+    places, readings = _inputs(spark)
+    places = places.unionByName(places.limit(1).withColumn("city", F.lit(None).cast("string")))
+    both = leveled_stats(match_places(places, readings))
+    national, cities = published_tables(places, readings)
+    assert as_bag(national.collect()) == as_bag(both.where("level = 'national'").select("median", "mean", "date").collect())
+    assert as_bag(cities.collect()) == as_bag(both.where("level = 'city'").select("median", "mean", "date", "city").collect())
