@@ -18,7 +18,7 @@ from cityweather.operators.spatial import match_places
 from cityweather.plans.exports import CITY_SCHEMA, NATIONAL_SCHEMA, export_csv
 from cityweather.plans.ingest import read_observations_csv, read_places_csv
 from cityweather.session import new_run_dir, stored
-from cityweather.sources.csv_ingest import CSV_TEXT_OPTIONS
+from cityweather.sources.csv_ingest import read_csv_by_header
 from cityweather.sources.tables import read_observations, read_places
 
 MATCHES_VIEW = "matched_pairs"
@@ -57,12 +57,13 @@ def run_daily_stats_csv(spark: SparkSession, place_files: str | list[str], feed_
 
 
 def read_job_csv(spark: SparkSession, nat_path: str, city_path: str) -> DataFrame:
-    """Both CSV outputs as one table, like :func:`read_job_output`."""
-    reader = spark.read.options(header="true", multiLine="true", dateFormat="yyyy-MM-dd", **CSV_TEXT_OPTIONS)
-    nat = reader.schema(NATIONAL_SCHEMA).csv(nat_path).select(
-        F.lit("national").alias("level"), F.lit(None).cast("string").alias("city"), "date", "median", "mean"
+    """Both CSV outputs as one table, like :func:`read_job_output`. A large file is read in parts unless a city's name has a line break."""
+    columns = {"date": "date", "median": "double", "mean": "double"}
+    nat = read_csv_by_header(spark, nat_path, columns, tuple(columns))
+    cities = read_csv_by_header(spark, city_path, {"city": "string", **columns}, ("city", *columns))
+    return nat.select(F.lit("national").alias("level"), F.lit(None).cast("string").alias("city"), *columns).unionByName(
+        cities.select(F.lit("city").alias("level"), "city", *columns)
     )
-    return nat.unionByName(reader.schema(CITY_SCHEMA).csv(city_path).select(F.lit("city").alias("level"), "city", "date", "median", "mean"))
 
 
 def read_job_output(spark: SparkSession, nat_path: str, city_path: str) -> DataFrame:

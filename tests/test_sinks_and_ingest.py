@@ -18,8 +18,9 @@ from cityweather.plans.exports import (
 )
 from cityweather.plans.ingest import read_observations_csv, read_places_csv
 from cityweather.plans.inputs import urban_pairs
-from cityweather.plans.job import MATCHES_VIEW, build_star_schema, read_job_output, run_daily_stats
+from cityweather.plans.job import MATCHES_VIEW, build_star_schema, read_job_csv, read_job_output, run_daily_stats
 from cityweather.sources.csv_ingest import read_csv_by_header
+from cityweather.sources.sinks import write_single_csv
 from cityweather.plans.daily import city_stats, national_stats
 from cityweather.sources.tables import read_observations, read_places
 
@@ -156,3 +157,18 @@ def test_place_quarantine_splits_every_row(spark, scratch):
     places = read_places(spark, data_dir("odd"))
     bad, good = split_place_quarantine(places, scratch)
     assert spark.read.parquet(bad).count() + spark.read.parquet(good).count() == places.count()
+
+
+def test_published_csv_is_read_in_parts(spark, scratch):
+    cities = spark.range(5000).selectExpr("id / 10 AS median", "id / 4 AS mean", "DATE'2022-01-01' AS date", "concat('City, ', id) AS city")
+    write_single_csv(cities.drop("city").limit(1), f"{scratch}/national", ["date"])
+    write_single_csv(cities, f"{scratch}/city", ["city"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_job_csv(spark, f"{scratch}/national", f"{scratch}/city").where("level = 'city'")
+        parts = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(p["count"] for p in parts) == 5000 and max(p["count"] for p in parts) <= 1000
+        assert rows.select("median", "mean", "date", "city").exceptAll(cities).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
