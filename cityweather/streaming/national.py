@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cityweather.operators.area_stats import daily_counts
 from cityweather.operators.observations import typed_readings
 from cityweather.operators.places import urban_places
-from cityweather.operators.spatial import match_places
-from cityweather.operators.summary import stats_from_histogram, value_histogram
+from cityweather.operators.summary import stats_from_histogram
 from cityweather.streaming.feed import read_feed_stream
 
 _COUNTS = "date date, value double, n bigint, batch_id bigint, month date"
@@ -34,12 +34,12 @@ def start_national_stream(
     files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the present files are consumed."""
-    cells = urban_places(places)
+    urban = urban_places(places)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        pairs = match_places(cells, typed_readings(batch)).where(F.col("date").isNotNull())
         own = f"{output_dir}/counts/batch_id={batch_id}"
-        value_histogram(pairs, ["date"]).withColumn("month", F.trunc("date", "month")).write.mode("overwrite").partitionBy("month").parquet(own)
+        found = daily_counts(urban, typed_readings(batch)).withColumn("month", F.trunc("date", "month"))
+        found.write.mode("overwrite").partitionBy("month").parquet(own)
         counts = spark.read.schema(_COUNTS).parquet(f"{output_dir}/counts").where(F.col("batch_id") <= batch_id)
         # one value per calendar day
         days = counts.where(F.col("batch_id") == batch_id).select("month", "date").distinct().collect()

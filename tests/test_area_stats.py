@@ -7,7 +7,17 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import as_bag
-from cityweather.operators.area_stats import area_counts, area_covers, area_mean_median, area_sums, leveled_mean_median, mean, total
+from cityweather.operators.area_stats import (
+    area_counts,
+    area_covers,
+    area_mean_median,
+    area_sums,
+    cell_weights,
+    daily_counts,
+    leveled_mean_median,
+    mean,
+    total,
+)
 from cityweather.operators.spatial import match_places, readings_by_area
 from cityweather.operators.summary import mean_median, value_histogram
 from cityweather.plans.climate import city_profiles
@@ -42,6 +52,13 @@ def test_places_of_one_cell_are_summed_once(spark):
     assert areas.count() == 301 and covers.count() == 18
 
 
+def test_daily_counts_equal_those_over_pairs_and_form_none(spark):
+    places, readings = _inputs(spark)
+    assert as_bag(daily_counts(places, readings).collect()) == as_bag(value_histogram(match_places(places, readings), ["date"]).collect())
+    crowded = spark.range(300).select((50 + F.col("id") / 10_000).alias("latitude"), F.lit(8.0).alias("longitude"))
+    assert [r.weight for r in cell_weights(crowded).collect()] == [300] * 9
+
+
 def test_counts_and_levels_equal_those_over_pairs(spark):
     places, readings = _inputs(spark)
     pairs = match_places(places, readings)
