@@ -16,6 +16,7 @@ from cityweather.operators.models import least_squares, moments, ols3, pairwise_
 from cityweather.plans import areas, cities, climate, daily, feed, stations
 from cityweather.plans.climate import cluster_cities
 from cityweather.plans.inputs import province_readings, urban_pairs
+from cityweather.sources.tables import OBSERVATION_COLUMNS, PLACE_COLUMNS
 
 
 def within_rank(values: list[float], v: float, target_rank: int) -> bool:
@@ -157,6 +158,19 @@ def test_least_squares_from_parts_equals_that_of_all_rows(spark):
     assert tuple(merged)[1:] == pytest.approx(tuple(whole)[1:], rel=1e-9)
 
 
+def test_cells_of_the_same_provinces_are_summed_together(spark, scratch):
+    # 40 places far apart with one reading each, and two places of other provinces beside the first
+    spots = spark.range(42).select(F.when(F.col("id") < 40, F.col("id")).otherwise(0).alias("at"), F.expr("CASE WHEN id < 40 THEN 'AB' WHEN id = 40 THEN 'BC' END").alias("admin"))
+    at = {"lat": F.col("at") + 30.0, "lng": F.lit(-110.0)}
+    feed = spark.range(40).withColumnRenamed("id", "at").withColumns({"rel_humidity": F.col("at").cast("string"), "wind_speed": F.when(F.col("at") != 7, "5")})
+    for name, df, columns in (("places", spots, PLACE_COLUMNS), ("observations", feed, OBSERVATION_COLUMNS)):
+        df = df.withColumns(at)
+        df.select([(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()]).write.parquet(f"{scratch}/{name}.parquet")
+    parts = areas._province_moments(spark, scratch, ["humidity", "wind"], complete=True)
+    assert sorted(((r.province, r.n) for r in parts.collect()), key=str) == [("AB", 1), ("AB", 38), ("BC", 1), (None, 1)]
+    assert areas._province_moments(spark, scratch, ["humidity", "wind"]).count() == 5
+
+
 def test_humidity_regression_runs_on_provinces(spark):
     got = areas.humidity_regression(spark, data_dir("sf0.01")).collect()
     assert got and all(r["n"] > 4 and r["r2"] is not None for r in got)
