@@ -134,12 +134,14 @@ def neighbour_comparison(readings: DataFrame) -> DataFrame:
     that reports from one position on a day adds just its own temperature there.
     Output: climate_id, latitude, longitude, date, temperature, neighbours, neighbour_mean and deviation.
     """
-    stations = site_days(readings, "climate_id").select(
+    # one shuffle serves the sums per position and the number of positions
+    together = readings.select("climate_id", "latitude", "longitude", "date", "mean_temperature").where("climate_id IS NOT NULL").repartition("climate_id", "date")
+    stations = site_days(together, "climate_id").select(
         "climate_id", "latitude", "longitude", "date", (F.col("total") / F.col("readings")).alias("temperature"),
         grid_cell("latitude").alias("cell_lat"), grid_cell("longitude").alias("cell_lng"),
     )
     sites = F.count(F.lit(1)).over(Window.partitionBy("climate_id", "date"))
-    stations = stored(stations.where(F.col("climate_id").isNotNull()).withColumn("_sites", sites), "station-days")
+    stations = stored(stations.withColumn("_sites", sites), "station-days")
     alone = stations.where("_sites = 1").withColumns({"_own": F.lit(1).cast("bigint"), "_own_sum": F.col("temperature")})
     moved = stations.where("_sites > 1")
     moved = moved.join(sums_around(moved, ["climate_id"], "_own", "_own_sum"), ["climate_id", *DAY_CELL])

@@ -16,6 +16,7 @@ from cityweather.operators import nearest
 from cityweather.operators.nearest import nearest_daily, nearest_sites, neighbour_comparison
 from cityweather.operators.spatial import match_places
 from cityweather.operators.summary import stats_from_histogram, value_histogram
+from cityweather.plans import stations
 from cityweather.plans.ingest import read_observations_csv, read_places_csv
 from cityweather.plans.job import read_job_csv, run_daily_stats_csv
 from cityweather.sources.csv_ingest import read_csv_by_header
@@ -112,6 +113,22 @@ def test_only_stations_that_moved_are_summed_one_by_one(spark, monkeypatch):
     assert summed == [(["climate_id"], ["moved", "moved"]), ([], ["moved", "moved", "still"])]
 
 
+def test_station_days_and_series_are_shuffled_once(spark, monkeypatch):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    found, stored = [], nearest.stored
+    monkeypatch.setattr(nearest, "stored", lambda df, label: found.append(shuffles(df)) or stored(df, label))
+    rows = [(name, 50.0, 5.0, DAY + dt.timedelta(days=i), float(i > 3) * up) for name, up in (("a", 0), ("b", 2)) for i in range(8)]
+    compared = neighbour_comparison(_readings(spark, rows)).localCheckpoint()
+    assert found == [1]
+    monkeypatch.setattr(stations, "readings", lambda *_: None)
+    monkeypatch.setattr(stations, "neighbour_comparison", lambda _: compared)
+    breaks = stations.station_series_breaks(spark, "")
+    assert shuffles(breaks) == 1
+    assert {(r.climate_id, r.break_date, r["shift"]) for r in breaks.collect()} == {("a", DAY + dt.timedelta(days=4), -2.0), ("b", DAY + dt.timedelta(days=4), 2.0)}
+
+
 def test_lookups_see_only_what_had_arrived(spark):
     at = lambda day, hour=0: dt.datetime(2022, 1, day, hour)
     pairs = spark.createDataFrame(
